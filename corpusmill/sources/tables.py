@@ -68,13 +68,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[st
     return df.select(*columns) if columns else df
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Project ``df`` onto ``schema``: cast present columns, typed nulls for the rest."""
+def conform(df: DataFrame, schema: T.StructType, extra: dict[str, str] | None = None) -> DataFrame:
+    """Project ``df`` onto ``schema``: cast present columns, typed nulls for the
+    rest; ``extra`` maps further columns to keep onto their output names."""
     have = set(df.columns)
-    return df.select(*[
+    cols = [
         (F.col(f.name).cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schema.fields
-    ])
+    ]
+    cols += [F.col(src).alias(dst) for src, dst in (extra or {}).items()]
+    return df.select(*cols)
 
 
 def _fs(spark: SparkSession, path: str):
