@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from corpusmill.functions import html_udfs as hu
 from corpusmill.operators import extract as ex
+from corpusmill.plans import runs
+from corpusmill.session import fresh_dir
 from corpusmill.sources.tables import read_table
 
 ARTICLE_OUT = ["URL", "item_index", "header", "text", "category", "time"]
@@ -108,3 +110,42 @@ def pairs_from_text_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pairs(spark, tables_dir, ("pairs_text",)).select(*PAIR_OUT)
 
 
+
+
+# Stage-writing runs ----------------------------------------------------------
+
+def extract_articles_to(spark: SparkSession, tables_dir: str, out_dir: str, **options) -> runs.RunReport:
+    """Resumable article extraction into ``out_dir/articles`` (see :mod:`corpusmill.plans.runs`)."""
+    return runs.run_extraction(spark, _payloads(spark, tables_dir), _sites(spark, tables_dir),
+                               f"{out_dir}/articles", f"{out_dir}/work", runs.ARTICLE_RUN, **options)
+
+
+def extract_pairs_to(spark: SparkSession, tables_dir: str, out_dir: str, **options) -> runs.RunReport:
+    return runs.run_extraction(spark, _payloads(spark, tables_dir), _sites(spark, tables_dir),
+                               f"{out_dir}/pairs", f"{out_dir}/work", runs.PAIR_RUN, **options)
+
+
+def extract_articles_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the articles stage table from the current payloads of the article sites."""
+    out = fresh_dir(spark, "articles-run")
+    extract_articles_to(spark, tables_dir, out)
+    return runs.merged_stage(spark, f"{out}/articles", runs.ARTICLE_RUN)
+
+
+def extract_pairs_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the pairs stage table from the current payloads of the pair sites."""
+    out = fresh_dir(spark, "pairs-run")
+    extract_pairs_to(spark, tables_dir, out)
+    return runs.merged_stage(spark, f"{out}/pairs", runs.PAIR_RUN)
+
+
+def incremental_extract_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article extraction as an incremental job: the work is cut into four
+    committed batches, a first run is bounded to two of them, the next run
+    resumes from what was committed, and a final rerun finds nothing pending."""
+    out = fresh_dir(spark, "articles-incremental")
+    first = extract_articles_to(spark, tables_dir, out, n_batches=4, max_batches=2)
+    if first.stopped_early:
+        extract_articles_to(spark, tables_dir, out, n_batches=2)
+    extract_articles_to(spark, tables_dir, out)
+    return runs.merged_stage(spark, f"{out}/articles", runs.ARTICLE_RUN)
