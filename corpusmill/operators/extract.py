@@ -87,8 +87,11 @@ def _item(idx, header, body_html, body_md, category, time_str) -> Column:
     )
 
 
-_NO_ITEMS = F.array().cast(
-    "array<struct<item_index:int,header:string,body_html:string,body_md:string,category:array<string>,time_str:string>>")
+_ITEMS_TYPE = "array<struct<item_index:int,header:string,body_html:string,body_md:string,category:array<string>,time_str:string>>"
+
+
+def _no_items() -> Column:
+    return F.array().cast(_ITEMS_TYPE)
 
 
 def _json_articles(df: DataFrame) -> DataFrame:
@@ -103,7 +106,7 @@ def _json_articles(df: DataFrame) -> DataFrame:
                    F.array().cast("array<string>")))
     item = _item(0, _get("_v", "$.title"), F.coalesce(_get("_v", "$.fulltext"), F.lit("")), F.lit(None),
                  category, _get("_v", "$.pub_dt"))
-    return j.withColumn("_reason", reason).withColumn("_items", F.when(reason.isNull(), F.array(item)).otherwise(_NO_ITEMS))
+    return j.withColumn("_reason", reason).withColumn("_items", F.when(reason.isNull(), F.array(item)).otherwise(_no_items()))
 
 
 def _json_listings(df: DataFrame) -> DataFrame:
@@ -118,7 +121,7 @@ def _json_listings(df: DataFrame) -> DataFrame:
         i, F.try_variant_get(e, "$.title", "string"),
         F.coalesce(F.try_variant_get(e, "$.text", "string"), F.lit("")), F.lit(None),
         F.lit(None), F.try_variant_get(e, "$.publish_date", "string")))
-    return j.withColumn("_reason", reason).withColumn("_items", F.when(reason.isNull(), items).otherwise(_NO_ITEMS))
+    return j.withColumn("_reason", reason).withColumn("_items", F.when(reason.isNull(), items).otherwise(_no_items()))
 
 
 def _html_articles(df: DataFrame, selectors: dict | None = None) -> DataFrame:
@@ -126,7 +129,7 @@ def _html_articles(df: DataFrame, selectors: dict | None = None) -> DataFrame:
     reason = F.when(~F.col("_valid"), "bad_encoding").when(~F.col("_page.has_body"), "no_body")
     item = _item(0, F.coalesce(F.col("_page.title"), F.lit("Unknown Title")), F.lit(None), F.col("_page.body"),
                  F.lit(None), tx.strip_ws(F.col("_page.date_text")))
-    return d.withColumn("_reason", reason).withColumn("_items", F.when(reason.isNull(), F.array(item)).otherwise(_NO_ITEMS))
+    return d.withColumn("_reason", reason).withColumn("_items", F.when(reason.isNull(), F.array(item)).otherwise(_no_items()))
 
 
 _BRANCHES = {"article_json": _json_articles, "listing_json": _json_listings, "article_html": _html_articles}
@@ -179,8 +182,11 @@ def _pair(idx, src, tgt, quality, category) -> Column:
                     category.cast("string").alias("category"))
 
 
-_NO_PAIRS = F.array().cast(
-    "array<struct<item_index:int,source_text:string,target_text:string,quality_score:double,category:string>>")
+_PAIRS_TYPE = "array<struct<item_index:int,source_text:string,target_text:string,quality_score:double,category:string>>"
+
+
+def _no_pairs() -> Column:
+    return F.array().cast(_PAIRS_TYPE)
 
 
 def _pairs_json(df: DataFrame, src: str, tgt: str) -> DataFrame:
@@ -191,14 +197,14 @@ def _pairs_json(df: DataFrame, src: str, tgt: str) -> DataFrame:
     items = F.transform(tr, lambda e, i: _pair(
         i, F.try_variant_get(e, f"$.{src}", "string"), F.try_variant_get(e, f"$.{tgt}", "string"),
         F.try_variant_get(e, "$.quality", "double"), F.try_variant_get(e, "$.domain", "string")))
-    return j.withColumn("_reason", reason).withColumn("_items", F.when(reason.isNull(), items).otherwise(_NO_PAIRS))
+    return j.withColumn("_reason", reason).withColumn("_items", F.when(reason.isNull(), items).otherwise(_no_pairs()))
 
 
 def _pairs_html(df: DataFrame, src: str, tgt: str) -> DataFrame:
     d = _decoded(df).withColumn("_rows", hu.translation_table(F.col("_s")))
     reason = F.when(~F.col("_valid"), "bad_encoding")
     items = F.transform("_rows", lambda r, i: _pair(i, r["source_text"], r["target_text"], F.lit(None), F.lit(None)))
-    return d.withColumn("_reason", reason).withColumn("_items", F.when(reason.isNull(), items).otherwise(_NO_PAIRS))
+    return d.withColumn("_reason", reason).withColumn("_items", F.when(reason.isNull(), items).otherwise(_no_pairs()))
 
 
 def marker_pairs(text: Column, src_marker: str = "EN:", tgt_marker: str = "KA:") -> Column:
@@ -219,7 +225,7 @@ def _pairs_text(df: DataFrame, src: str, tgt: str) -> DataFrame:
     d = _decoded(df)
     reason = F.when(~F.col("_valid"), "bad_encoding")
     items = marker_pairs(F.col("_s"), f"{src.upper()}:", f"{tgt.upper()}:")
-    return d.withColumn("_reason", reason).withColumn("_items", F.when(reason.isNull(), items).otherwise(_NO_PAIRS))
+    return d.withColumn("_reason", reason).withColumn("_items", F.when(reason.isNull(), items).otherwise(_no_pairs()))
 
 
 _PAIR_BRANCHES = {"pairs_json": _pairs_json, "pairs_html": _pairs_html, "pairs_text": _pairs_text}
