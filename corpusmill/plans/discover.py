@@ -26,20 +26,23 @@ def url_range_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dv.expand_id_ranges(_range_seeds(spark, tables_dir, "="), "=")
 
 
-def _link_seeds(spark: SparkSession, tables_dir: str, label: str | None) -> DataFrame:
+def _link_seeds(spark: SparkSession, tables_dir: str, label: str | None, only_sites: list[str] | None = None) -> DataFrame:
     seeds = read_table(spark, tables_dir, "crawl_seeds", ["site", "seed_url", "id_limit"]).filter(F.col("id_limit").isNull())
+    if only_sites is not None:
+        seeds = seeds.filter(F.col("site").isin(*only_sites))
     lab = F.col("site") if label else F.lit("")
     return seeds.select(lab.alias("label"), F.col("seed_url").alias("URL")).distinct()
 
 
-def _crawl(spark: SparkSession, tables_dir: str, state_dir: str, label: str | None = None):
+def _crawl(spark: SparkSession, tables_dir: str, state_dir: str, label: str | None = None,
+           only_sites: list[str] | None = None):
     pages = read_table(spark, tables_dir, "link_pages", ["URL", "http_status", "follow", "emit"])
     good, follow, emit = dv.link_graph(pages)
     edges_dir = f"{state_dir}/edges"
     if not is_committed(spark, f"{edges_dir}/follow"):
         follow.write.mode("overwrite").parquet(f"{edges_dir}/follow")
     follow = spark.read.parquet(f"{edges_dir}/follow")
-    nodes = dv.crawl(spark, _link_seeds(spark, tables_dir, label), follow, state_dir)
+    nodes = dv.crawl(spark, _link_seeds(spark, tables_dir, label, only_sites), follow, state_dir)
     return dv.crawl_results(nodes, good, emit)
 
 
@@ -55,7 +58,7 @@ def crawl_node_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nodes.groupBy("URL").agg(F.min("level").alias("level"), F.max("ok").alias("ok"))
 
 
-def discover_to(spark: SparkSession, tables_dir: str, out_dir: str) -> bool:
+def discover_to(spark: SparkSession, tables_dir: str, out_dir: str, only_sites: list[str] | None = None) -> bool:
     """Write the urls stage table (``URL, site, error``) to ``out_dir/urls``.
 
     Skipped when that output already exists. Id-range seeds are expanded; link
@@ -66,6 +69,8 @@ def discover_to(spark: SparkSession, tables_dir: str, out_dir: str) -> bool:
     if is_committed(spark, urls_path):
         return False
     seeds = read_table(spark, tables_dir, "crawl_seeds", ["seed_id", "site", "seed_url", "id_limit"])
+    if only_sites is not None:
+        seeds = seeds.filter(F.col("site").isin(*only_sites))
     sites = read_table(spark, tables_dir, "site_profiles", ["site", "id_separator"]).filter(F.col("id_separator").isNotNull())
     ranged = None
     for sep in [r[0] for r in sites.select("id_separator").distinct().limit(100).collect()]:
@@ -73,7 +78,7 @@ def discover_to(spark: SparkSession, tables_dir: str, out_dir: str) -> bool:
         part = dv.expand_id_ranges(seeds.join(F.broadcast(sep_sites), on="site", how="left_semi"), sep)
         part = part.join(seeds.select("seed_id", "site"), on="seed_id").select("URL", "site")
         ranged = part if ranged is None else ranged.unionByName(part)
-    _, emitted = _crawl(spark, tables_dir, f"{out_dir}/crawl", label="site")
+    _, emitted = _crawl(spark, tables_dir, f"{out_dir}/crawl", label="site", only_sites=only_sites)
     linked = emitted.select("URL", F.col("label").alias("site"))
     allurls = linked if ranged is None else ranged.unionByName(linked)
     urls = allurls.groupBy("URL").agg(F.min("site").alias("site"))
