@@ -33,10 +33,13 @@ def dedup_text(corpus: DataFrame) -> DataFrame:
 
     ``min`` over a struct that starts with the key picks that row; it is a
     partial aggregate, so copies of a text are collapsed before the shuffle.
+    The group key leads with a 64-bit hash of the text: grouping stays exact
+    (the text itself is part of the key) but the sort-based aggregation then
+    orders rows by the hash prefix instead of comparing long texts.
     """
     others = [c for c in corpus.columns if c not in ("text", *KEY)]
     best = F.min(F.struct(*KEY, *others)).alias("_best")
-    return (corpus.groupBy("text").agg(best)
+    return (corpus.groupBy(F.xxhash64("text").alias("_h"), "text").agg(best)
             .select(*[F.col(f"_best.{c}").alias(c) for c in (*KEY, *others)], "text"))
 
 

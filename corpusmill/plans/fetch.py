@@ -51,8 +51,8 @@ def fetch_payloads_run(spark: SparkSession, queue: DataFrame, payloads: DataFram
         return []
     nb = max(1, math.ceil(n / batch_urls))
     snap = f"{work_dir}/pending"
-    pending.withColumn("_bucket", F.pmod(F.xxhash64("URL"), F.lit(nb))).write.mode("overwrite") \
-        .partitionBy("_bucket").parquet(snap)
+    pending.withColumn("_bucket", F.pmod(F.xxhash64("URL"), F.lit(nb))).repartition("_bucket") \
+        .write.mode("overwrite").partitionBy("_bucket").parquet(snap)
     top = earlier.agg(F.max("batch_id")).collect()[0][0] or 0
     next_id = int(max(top, max(committed) if committed else 0)) + 1
     written = []

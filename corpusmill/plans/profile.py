@@ -15,6 +15,7 @@ from corpusmill.functions.text import WS, WORD_LETTERS
 from corpusmill.operators import approx as apx
 from corpusmill.operators import profile as prof
 from corpusmill.functions import text as tx
+from corpusmill.session import fresh_dir
 from corpusmill.sources.tables import read_table
 
 ARTICLE_COLUMNS = ["URL", "item_index", "site", "header", "text"]
@@ -34,6 +35,18 @@ def _lengths(spark: SparkSession, tables_dir: str, keep_site: bool = False) -> D
     return docs.select(*cols)
 
 
+def _lengths_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-document lengths written once to the checkpoint folder and read back.
+
+    Jobs that need the lengths twice (quartiles first, then a filter) would
+    otherwise run the dedup and the word-count regex over the corpus twice; the
+    written table is a few dozen bytes per document.
+    """
+    path = fresh_dir(spark, "document-lengths")
+    _lengths(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def normalize_nbsp(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = _articles(spark, tables_dir, ["URL", "item_index", "header", "text"])
     return a.select("URL", "item_index", tx.normalize_nbsp("header").alias("header"), tx.normalize_nbsp("text").alias("text"))
@@ -69,7 +82,7 @@ def word_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def char_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.char_count_histogram(_lengths(spark, tables_dir))
+    return prof.char_count_histogram(_lengths_once(spark, tables_dir))
 
 
 def word_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,17 +94,21 @@ def iqr_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def iqr_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lengths = _lengths(spark, tables_dir)
+    lengths = _lengths_once(spark, tables_dir)
     return prof.iqr_outliers(lengths, prof.iqr_fences(lengths))
 
 
 def outlier_union(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lengths = _lengths(spark, tables_dir)
+    lengths = _lengths_once(spark, tables_dir)
     return prof.outlier_union(lengths, prof.iqr_fences(lengths))
 
 
 def extreme_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.extreme_documents(outlier_union(spark, tables_dir))
+    """Four top-5 lists over the outlier documents, ranked from one written copy
+    of the outlier set."""
+    path = fresh_dir(spark, "outliers")
+    outlier_union(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return prof.extreme_documents(spark.read.parquet(path))
 
 
 def corpus_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

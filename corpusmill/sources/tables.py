@@ -151,16 +151,13 @@ def union_batches(frames: list[DataFrame]) -> DataFrame:
 def latest_batch_per_url(df: DataFrame, key: str = "URL", batch_col: str = "batch_id") -> DataFrame:
     """Keep, per URL, the rows of its greatest batch (all of them), exact repeats once.
 
-    The newest batch id per URL is found with a partially aggregated group-by,
-    so a URL holding a large share of the rows never lands whole in one task;
-    exact repeats are removed with a shuffle on every column, which spreads such
-    a URL's distinct rows evenly.
+    The newest batch id per URL comes from a partially aggregated group-by and
+    is applied as a semi-join on (URL, batch id): a URL that holds a large share
+    of the rows spreads over its many batches instead of landing in one task.
+    Exact repeats are then removed on the already co-partitioned survivors.
     """
-    newest = df.groupBy(key).agg(F.max(batch_col).alias("_newest"))
-    rows = df.dropDuplicates()
-    return (rows.join(newest, on=key, how="inner")
-            .filter(F.col(batch_col) == F.col("_newest"))
-            .drop("_newest"))
+    newest = df.groupBy(key).agg(F.max(batch_col).alias(batch_col))
+    return df.join(newest, on=[key, batch_col], how="left_semi").dropDuplicates().select(*df.columns)
 
 
 def write_table(df: DataFrame, path: str, skip_if_exists: bool = False) -> bool:
