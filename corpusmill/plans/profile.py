@@ -123,6 +123,12 @@ def longest_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.longest_words(_docs(spark, tables_dir))
 
 
+def token_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each whitespace token in the deduplicated corpus: the
+    frequencies behind a word cloud of the corpus."""
+    return prof.ngram_counts(_docs(spark, tables_dir), 1).withColumnRenamed("ngram", "token")
+
+
 def ngram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.ngram_counts(_docs(spark, tables_dir), 2)
 
@@ -277,3 +283,6 @@ toks AS (SELECT URL, item_index, text, regexp_extract_all(header || ' ' || text,
 tokens AS (SELECT URL, item_index, text, unnest(range(len(t))) AS pos, unnest(t) AS token FROM toks),
 seq AS (SELECT token, lead(token) OVER (ORDER BY URL, item_index, text, pos) AS nxt FROM tokens)
 SELECT token || ' ' || nxt AS ngram, CAST(count(*) AS BIGINT) AS count FROM seq WHERE nxt IS NOT NULL GROUP BY 1"""
+
+TOKEN_FREQUENCIES_SQL = "WITH" + _TOKENS + """
+SELECT token, CAST(count(*) AS BIGINT) AS count FROM tokens GROUP BY token"""

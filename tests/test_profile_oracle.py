@@ -22,6 +22,7 @@ CASES = [
     ("tokenize_words", P.tokenize_words, P.TOKENIZE_WORDS_SQL),
     ("longest_words", P.longest_words, P.LONGEST_WORDS_SQL),
     ("ngram_counts", P.ngram_counts, P.NGRAM_COUNTS_SQL),
+    ("token_frequencies", P.token_frequencies, P.TOKEN_FREQUENCIES_SQL),
     ("ngram_counts_cross_documents", P.ngram_counts_cross_documents, P.NGRAM_COUNTS_CROSS_DOCUMENTS_SQL),
     ("top_ngrams", P.top_ngrams, P.TOP_NGRAMS_SQL),
 ]
