@@ -149,19 +149,39 @@ def parse_articles(current_with_site: DataFrame, extractors=ARTICLE_EXTRACTORS)
     return out
 
 
-def articles_from_parsed(parsed: DataFrame, patterns: list[str]) -> DataFrame:
-    """Article rows (the stage schema plus ``site``) from :func:`parse_articles` output."""
-    rows = (parsed.filter(F.col("_reason").isNull())
-            .select("URL", "batch_id", "site", "time_pattern", F.col("content").alias("raw"), "format",
-                    F.explode("_items").alias("it")))
-    text = F.coalesce(F.col("it.body_md"), hu.markdown(F.col("it.body_html")))
+def _one_pass(parsed: DataFrame, item_type: str) -> DataFrame:
+    """Explode the parsed payloads once into item rows and reject rows: a
+    payload with a reason yields one row with null item fields."""
+    reject_item = F.array(F.lit(None).cast(item_type[len("array<"):-1]))
+    return parsed.select(
+        "URL", "batch_id", "fetched_at", "site", "content", "format", "_reason", *(
+            ["time_pattern"] if "time_pattern" in parsed.columns else []),
+        F.explode(F.when(F.col("_reason").isNull(), F.col("_items")).otherwise(reject_item)).alias("it"))
+
+
+def article_stage_rows(parsed: DataFrame, patterns: list[str]) -> DataFrame:
+    """Articles and reject rows of :func:`parse_articles` output in one pass,
+    in the stage schema plus ``site``, ``payload_batch_id``, ``payload_fetched_at``.
+
+    Reject rows carry ``error`` = reason, the payload bytes in ``raw`` and null
+    article fields.
+    """
+    rows = _one_pass(parsed, _ITEMS_TYPE)
+    ok = F.col("_reason").isNull()
+    text = F.when(ok, F.coalesce(F.col("it.body_md"), hu.markdown(F.col("it.body_html"))))
     out = rows.select(
-        "URL", F.col("it.item_index").alias("item_index"), "raw", "format",
+        "URL", F.col("it.item_index").alias("item_index"), F.col("content").alias("raw"),
+        F.when(ok, F.col("format")).alias("format"),
         F.col("it.header").alias("header"), text.alias("text"), F.col("it.category").alias("category"),
         parse_time_by_pattern(F.col("it.time_str"), "time_pattern", patterns).alias("time"),
-        "site", "batch_id",
+        F.col("_reason").alias("error"), "site", "batch_id", "fetched_at",
     )
-    return conform(out, ARTICLES, {"site": "site", "batch_id": "payload_batch_id"})
+    return conform(out, ARTICLES, {"site": "site", "batch_id": "payload_batch_id", "fetched_at": "payload_fetched_at"})
+
+
+def articles_from_parsed(parsed: DataFrame, patterns: list[str]) -> DataFrame:
+    """Article rows (the stage schema plus ``site``) from :func:`parse_articles` output."""
+    return article_stage_rows(parsed, patterns).filter(F.col("error").isNull())
 
 
 def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
@@ -243,13 +263,22 @@ def parse_pairs(current_with_site: DataFrame, extractors=PAIR_EXTRACTORS, src: s
     return out
 
 
+def pair_stage_rows(parsed: DataFrame, src: str = "en", tgt: str = "ka") -> DataFrame:
+    """Pairs and reject rows of :func:`parse_pairs` output in one pass."""
+    rows = _one_pass(parsed, _PAIRS_TYPE)
+    ok = F.col("_reason").isNull()
+    out = rows.select(
+        "URL", F.col("it.item_index").alias("item_index"), F.col("it.source_text").alias("source_text"),
+        F.col("it.target_text").alias("target_text"),
+        F.when(ok, F.lit(src)).alias("source_lang"), F.when(ok, F.lit(tgt)).alias("target_lang"),
+        F.col("it.quality_score").alias("quality_score"), F.col("it.category").alias("category"),
+        F.col("_reason").alias("error"), "site", "batch_id", "fetched_at",
+    )
+    return conform(out, PAIRS, {"site": "site", "batch_id": "payload_batch_id", "fetched_at": "payload_fetched_at"})
+
+
 def pairs_from_parsed(parsed: DataFrame, src: str = "en", tgt: str = "ka") -> DataFrame:
-    rows = (parsed.filter(F.col("_reason").isNull())
-            .select("URL", "site", "batch_id", F.posexplode("_items").alias("_pos", "it")))
-    out = rows.select("URL", "it.item_index", "it.source_text", "it.target_text",
-                      F.lit(src).alias("source_lang"), F.lit(tgt).alias("target_lang"),
-                      "it.quality_score", "it.category", "site", "batch_id")
-    return conform(out, PAIRS, {"site": "site", "batch_id": "payload_batch_id"})
+    return pair_stage_rows(parsed, src, tgt).filter(F.col("error").isNull())
 
 
 def extract_pairs(payloads: DataFrame, sites: DataFrame, extractors=PAIR_EXTRACTORS,
