@@ -64,6 +64,40 @@ def publish_time_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def conform_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored articles projected onto the article stage schema, with typed
+    nulls for the columns they do not carry (payload bytes, pair fields)."""
+    from corpusmill.sources.tables import ARTICLES, conform
+    return conform(read_table(spark, tables_dir, "parsed_articles"), ARTICLES)
+
+
+def extract_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category titles of each JSON article, in order; a missing list is empty
+    and a category without a title is a null element."""
+    return _articles(spark, tables_dir, ("article_json",)).select("URL", "category")
+
+
+def parse_publish_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every extracted article item's publish-time text and its parsed value
+    under its site's pattern (null when the text is missing or impossible)."""
+    payloads, sites = _payloads(spark, tables_dir), _sites(spark, tables_dir)
+    parsed = ex.parse_articles(ex.with_site(ex.current_payloads(payloads), sites))
+    rows = (parsed.filter(F.col("_reason").isNull())
+            .select("URL", "site", "time_pattern", F.explode("_items").alias("it")))
+    from corpusmill.functions.timeparse import parse_time_by_pattern
+    return rows.select("URL", F.col("it.item_index").alias("item_index"), "site",
+                       F.col("it.time_str").alias("time_text"),
+                       parse_time_by_pattern(F.col("it.time_str"), "time_pattern", ex.time_patterns(sites)).alias("time"))
+
+
+def explode_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per translation pair of every pair site's current payload,
+    stamped with the payload's URL and numbered within it."""
+    pairs, _ = ex.extract_pairs(_payloads(spark, tables_dir), _sites(spark, tables_dir))
+    return pairs.select("URL", "item_index", "source_lang", "target_lang", "source_text", "target_text",
+                        "quality_score", "category")
+
+
 def pages_to_markdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Markdown of every fetched HTML payload; a row that is not strict UTF-8 or
     fails to convert keeps a null ``markdown`` and an ``error``."""
@@ -149,3 +183,12 @@ def incremental_extract_resume(spark: SparkSession, tables_dir: str) -> DataFram
         extract_articles_to(spark, tables_dir, out, n_batches=2)
     extract_articles_to(spark, tables_dir, out)
     return runs.merged_stage(spark, f"{out}/articles", runs.ARTICLE_RUN)
+
+
+CONFORM_ARTICLES_SQL = """
+SELECT URL, item_index, CAST(NULL AS BLOB) AS raw, format, header, text, category, time, error,
+       CAST(NULL AS VARCHAR) AS source_text, CAST(NULL AS VARCHAR) AS target_text,
+       CAST(NULL AS VARCHAR) AS source_lang, CAST(NULL AS VARCHAR) AS target_lang,
+       CAST(NULL AS MAP(VARCHAR, VARCHAR)) AS alignment_info, CAST(NULL AS DOUBLE) AS quality_score,
+       CAST(NULL AS VARCHAR) AS translation_id
+FROM parsed_articles"""

@@ -47,6 +47,19 @@ def _lengths_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def words_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every article row (repeats included) after cleaning: letters-only
+    runs in ``header + newline + text``."""
+    a = prof.clean_corpus(_articles(spark, tables_dir, ["URL", "item_index", "header", "text"]), ())
+    return a.select("URL", "item_index", tx.words_count(tx.profile_string("header", "text", "\n")).alias("words_count"))
+
+
+def chars_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code points of ``header + newline + text`` for every article row after cleaning."""
+    a = prof.clean_corpus(_articles(spark, tables_dir, ["URL", "item_index", "header", "text"]), ())
+    return a.select("URL", "item_index", tx.chars_count(tx.profile_string("header", "text", "\n")).alias("chars_count"))
+
+
 def normalize_nbsp(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = _articles(spark, tables_dir, ["URL", "item_index", "header", "text"])
     return a.select("URL", "item_index", tx.normalize_nbsp("header").alias("header"), tx.normalize_nbsp("text").alias("text"))
@@ -286,3 +299,16 @@ SELECT token || ' ' || nxt AS ngram, CAST(count(*) AS BIGINT) AS count FROM seq
 
 TOKEN_FREQUENCIES_SQL = "WITH" + _TOKENS + """
 SELECT token, CAST(count(*) AS BIGINT) AS count FROM tokens GROUP BY token"""
+
+WORDS_COUNT_SQL = f"""
+SELECT URL, item_index,
+       CAST(len(regexp_extract_all(regexp_replace(
+            replace(coalesce(header, ''), chr(160), ' ') || chr(10) || replace(coalesce(text, ''), chr(160), ' '),
+            '[^{WORD_LETTERS}{WS}]', '', 'g'), '[^{WS}]+')) AS BIGINT) AS words_count
+FROM parsed_articles"""
+
+CHARS_COUNT_SQL = """
+SELECT URL, item_index,
+       CAST(length(replace(coalesce(header, ''), chr(160), ' ') || chr(10)
+                   || replace(coalesce(text, ''), chr(160), ' ')) AS BIGINT) AS chars_count
+FROM parsed_articles"""

@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from corpusmill.functions.text import WS
 from corpusmill.operators import approx as apx
 from corpusmill.operators import stages as st
 from corpusmill.session import fresh_dir
-from corpusmill.sources.tables import latest_batch_per_url, read_table
+from corpusmill.sources.tables import latest_batch_per_url, read_batches, read_table, write_batch, write_table
+from corpusmill.sources.tables import union_batches as union_by_name
+
+URL_STAGE = T.StructType([
+    T.StructField("URL", T.StringType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("site", T.StringType()),
+])
 
 PAYLOAD_COLUMNS = ["URL", "content", "format", "error", "batch_id", "fetched_at"]
 
@@ -95,3 +104,50 @@ n AS (
   FROM t)
 SELECT norm_url, CAST(count(DISTINCT URL) AS BIGINT) AS variants, CAST(count(*) AS BIGINT) AS rows
 FROM n GROUP BY norm_url HAVING count(DISTINCT URL) >= 2"""
+
+
+# Stage-table plumbing as jobs -----------------------------------------------
+
+def stage_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A stage table read with only the named columns (the rest never leave the file)."""
+    return read_table(spark, tables_dir, "payloads", ["URL", "format", "error", "batch_id"])
+
+
+def stage_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the discovered URLs as the ``urls`` stage; writing over an existing
+    stage is skipped, so rerunning discovery changes nothing."""
+    path = f"{fresh_dir(spark, 'urls-stage')}/urls"
+    urls = read_table(spark, tables_dir, "url_queue", ["URL", "error", "site"])
+    write_table(urls, path, skip_if_exists=True)
+    return spark.read.parquet(path)
+
+
+def stage_append(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
+    """Commit the URL stage as numbered batches (one Spark write each) and read
+    back what was committed; a batch folder without its commit marker is never read."""
+    stage = f"{fresh_dir(spark, 'urls-batches')}/urls"
+    urls = read_table(spark, tables_dir, "url_queue", ["URL", "error", "site"])
+    part = F.pmod(F.xxhash64("URL"), F.lit(batches))
+    for b in range(batches):
+        write_batch(urls.filter(part == b), stage, b + 1)
+    return read_batches(spark, stage, URL_STAGE).select("URL", "error", "site")
+
+
+def union_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UNION ALL by column name of the URL rows of two stages, with nulls for
+    the columns one of them lacks."""
+    queue = read_table(spark, tables_dir, "url_queue", ["URL", "error", "site"])
+    fetched = read_table(spark, tables_dir, "payloads", ["URL", "error", "batch_id"])
+    return union_by_name([queue, fetched])
+
+
+STAGE_SCAN_SQL = "SELECT URL, format, error, batch_id FROM payloads"
+
+STAGE_WRITE_SQL = "SELECT URL, error, site FROM url_queue"
+
+STAGE_APPEND_SQL = STAGE_WRITE_SQL
+
+UNION_BATCHES_SQL = """
+SELECT URL, error, site, CAST(NULL AS BIGINT) AS batch_id FROM url_queue
+UNION ALL
+SELECT URL, error, CAST(NULL AS VARCHAR) AS site, batch_id FROM payloads"""

@@ -23,6 +23,8 @@ CASES = [
     ("longest_words", P.longest_words, P.LONGEST_WORDS_SQL),
     ("ngram_counts", P.ngram_counts, P.NGRAM_COUNTS_SQL),
     ("token_frequencies", P.token_frequencies, P.TOKEN_FREQUENCIES_SQL),
+    ("words_count", P.words_count, P.WORDS_COUNT_SQL),
+    ("chars_count", P.chars_count, P.CHARS_COUNT_SQL),
     ("ngram_counts_cross_documents", P.ngram_counts_cross_documents, P.NGRAM_COUNTS_CROSS_DOCUMENTS_SQL),
     ("top_ngrams", P.top_ngrams, P.TOP_NGRAMS_SQL),
 ]

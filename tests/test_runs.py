@@ -60,3 +60,12 @@ def test_pairs_run_and_rerun_is_a_no_op(spark, tables, tmp_path):
     assert E.extract_pairs_to(spark, tables, out).batches_written == []
     bad = runs.stage_rejects(spark, f"{out}/pairs", runs.PAIR_RUN).filter(F.col("reason") == "bad_encoding")
     assert bad.count() >= 0
+
+
+def test_write_table_skips_an_existing_stage(spark, tmp_path):
+    from corpusmill.sources.tables import write_table
+    path = str(tmp_path / "urls")
+    first = spark.createDataFrame([("a",)], "URL string")
+    assert write_table(first, path, skip_if_exists=True)
+    assert not write_table(spark.createDataFrame([("b",)], "URL string"), path, skip_if_exists=True)
+    assert [r.URL for r in spark.read.parquet(path).collect()] == ["a"]
