@@ -50,12 +50,23 @@ def with_site(df: DataFrame, sites: DataFrame) -> DataFrame:
     return df.withColumn("host", tx.url_host("URL")).join(checked_broadcast(prof), on="host", how="inner")
 
 
-def time_patterns(sites: DataFrame, limit: int = 1000) -> list[str]:
-    """The distinct publish-time patterns of the site profiles (configuration, tiny)."""
-    rows = sites.select("time_pattern").where(F.col("time_pattern").isNotNull()).distinct().limit(limit).collect()
+def config_values(df: DataFrame, column: str, bound: int) -> list[str]:
+    """The distinct non-null values of a site-configuration column, sorted.
+
+    Each value becomes one branch of a column expression, so their number must
+    stay small; past ``bound`` this raises instead of dropping any value.
+    """
+    rows = df.select(column).where(F.col(column).isNotNull()).distinct().limit(bound + 1).collect()
+    if len(rows) > bound:
+        raise ValueError(f"more than {bound} distinct {column} values in the site profiles")
     return sorted(r[0] for r in rows)
 
 
+def time_patterns(sites: DataFrame, bound: int = 1000) -> list[str]:
+    """The distinct publish-time patterns of the site profiles."""
+    return config_values(sites, "time_pattern", bound)
+
+
 def _decoded(df: DataFrame) -> DataFrame:
     s = F.col("content").cast("string")
     return (df.withColumn("_valid", F.coalesce(F.is_valid_utf8(s), F.lit(False)))

@@ -96,8 +96,8 @@ def word_count_histogram(lengths: DataFrame) -> DataFrame:
 
 def char_count_histogram(lengths: DataFrame, width: int = 5) -> DataFrame:
     """Documents per half-open bin of ``width`` characters starting at the least count."""
-    lo = lengths.agg(F.min("chars_count").alias("_lo"))
-    return (lengths.crossJoin(F.broadcast(lo))
+    lo = lengths.agg(F.min("chars_count")).scalar()
+    return (lengths.withColumn("_lo", lo)
             .select((F.col("_lo") + F.lit(width) * F.floor((F.col("chars_count") - F.col("_lo")) / width))
                     .cast("bigint").alias("bin_start"))
             .groupBy("bin_start").agg(F.count("*").alias("documents")))
@@ -246,11 +246,11 @@ def iqr_fences(lengths: DataFrame, metrics: dict[str, str] | None = None, approx
 
 
 def _flagged(lengths: DataFrame, fences: DataFrame) -> DataFrame:
-    wide = fences.groupBy().agg(*[
+    wide = fences.groupBy().agg(F.struct(*[
         F.max(F.when(F.col("metric") == m, F.col(b))).alias(f"{m}_{b}")
         for m in ("words", "chars") for b in ("lower", "upper")
-    ])
-    j = lengths.crossJoin(F.broadcast(wide))
+    ]).alias("_f"))
+    j = lengths.withColumn("_f", wide.scalar()).select("*", "_f.*").drop("_f")
     w, c = F.col("words_count"), F.col("chars_count")
     return (j.withColumn("word_outlier", (w < F.col("words_lower")) | (w > F.col("words_upper")))
              .withColumn("char_outlier", (c < F.col("chars_lower")) | (c > F.col("chars_upper"))))
