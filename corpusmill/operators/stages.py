@@ -64,8 +64,15 @@ def normalized_url(c) -> F.Column:
 
 
 def url_variant_groups(queue: DataFrame) -> DataFrame:
-    """Normal forms that gather two or more distinct exact URL strings."""
-    q = queue.select("URL").withColumn("norm_url", normalized_url(F.col("URL")))
+    """Normal forms that gather two or more distinct exact URL strings.
+
+    Counted in two plain aggregations (per exact URL, then per normal form)
+    rather than a distinct count next to a row count, which Spark would plan
+    by doubling every row; both steps combine map-side, so a normal form with
+    very many rows never reaches one task unreduced.
+    """
+    per_url = queue.groupBy("URL").agg(F.count("*").alias("_rows"))
+    q = per_url.withColumn("norm_url", normalized_url(F.col("URL")))
     return (q.groupBy("norm_url")
-            .agg(F.count_distinct("URL").alias("variants"), F.count("*").alias("rows"))
+            .agg(F.count("*").alias("variants"), F.sum("_rows").alias("rows"))
             .filter(F.col("variants") >= 2))
