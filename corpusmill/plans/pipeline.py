@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.functions import text as tx
+from corpusmill.operators import extract as ex
 from corpusmill.operators import fetch as fe
 from corpusmill.plans import discover as dsc
 from corpusmill.plans import fetch as pf
@@ -45,7 +46,7 @@ def build_corpus(spark: SparkSession, tables_dir: str, out_dir: str, sites: list
                               clock_factory=clock_factory)
         payloads = pf.merged_payloads(spark, empty, paths["payloads"])
     payloads = payloads.withColumn("_host", tx.url_host("URL")).join(
-        F.broadcast(hosts.withColumnRenamed("host", "_host")), on="_host", how="left_semi").drop("_host")
+        ex.checked_broadcast(hosts.withColumnRenamed("host", "_host")), on="_host", how="left_semi").drop("_host")
 
     runs.run_extraction(spark, payloads, profiles, paths["articles"], f"{out_dir}/work-articles", runs.ARTICLE_RUN)
     runs.run_extraction(spark, payloads, profiles, paths["pairs"], f"{out_dir}/work-pairs", runs.PAIR_RUN)
@@ -58,7 +59,7 @@ def stage_report(spark: SparkSession, paths: dict[str, str], profiles: DataFrame
     hosts = profiles.select("host", "site")
 
     def by_site(df: DataFrame, stage: str) -> DataFrame:
-        return (df.withColumn("host", tx.url_host("URL")).join(F.broadcast(hosts), on="host")
+        return (df.withColumn("host", tx.url_host("URL")).join(ex.checked_broadcast(hosts), on="host")
                 .groupBy("site").agg(F.count("*").alias("rows")).withColumn("stage", F.lit(stage)))
 
     if is_committed(spark, paths["urls"]):
