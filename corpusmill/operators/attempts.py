@@ -79,3 +79,49 @@ def politeness_audit(attempts: DataFrame, sites: DataFrame, bucket: str = "1 hou
 def _trunc_unit(bucket: str) -> str:
     unit = bucket.split()[-1].rstrip("s").upper()
     return {"MINUTE": "MINUTE", "HOUR": "HOUR", "DAY": "DAY", "WEEK": "WEEK"}[unit]
+
+
+def backoff_audit(attempts: DataFrame, backoff_min: float = 1.0, backoff_max: float = 5.0,
+                  factor: float = 2.0, jitter: float = 0.1) -> DataFrame:
+    """Per (URL, fetch run): whether the waits between retries kept to the backoff rule.
+
+    The wait after attempt ``k`` (0-based) is the gap from that attempt's start
+    to the next attempt's start, less its ``elapsed_ms`` (a timeout without a
+    duration counts as 0 ms). The retry rule allows ``b * factor**k`` within
+    ``1 +- jitter``, with one base ``b`` drawn per URL from ``[backoff_min,
+    backoff_max]``. ``waits_outside`` counts waits outside the widest window of
+    their ``k``; ``base_consistent`` says whether one base in range explains all
+    waits of the run. Attempts are ordered by (attempt, started_at,
+    attempt_id), so a late-logged row shows up as a negative or huge wait.
+    """
+    a = attempts.select("URL", "batch_id", "attempt", "started_at", "attempt_id", "elapsed_ms")
+    # Bucketing by (attempt, hour) keeps a URL with very many rows of one
+    # attempt number from being ordered in a single task.
+    a = a.withColumn("_bucket", F.struct("attempt", F.date_trunc("HOUR", "started_at").alias("h")))
+    a = with_previous(a, ["URL", "batch_id"], "_bucket", ["attempt", "started_at", "attempt_id"],
+                      ["started_at", "elapsed_ms", "attempt"])
+    gap = F.timestamp_diff("MICROSECOND", F.col("prev_started_at"), F.col("started_at")) / F.lit(1e6)
+    wait = gap - F.coalesce(F.col("prev_elapsed_ms"), F.lit(0)) / F.lit(1e3)
+    scale = F.pow(F.lit(factor), F.col("prev_attempt") - 1)
+    lo_j, hi_j = 1 - jitter, 1 + jitter
+    a = a.select(
+        "URL", "batch_id", wait.alias("wait_s"), scale.alias("_scale"),
+    ).withColumns({
+        "_outside": ~F.col("wait_s").between(F.lit(backoff_min * lo_j) * F.col("_scale"),
+                                             F.lit(backoff_max * hi_j) * F.col("_scale")),
+        "_base_lo": F.col("wait_s") / (F.col("_scale") * F.lit(hi_j)),
+        "_base_hi": F.col("wait_s") / (F.col("_scale") * F.lit(lo_j)),
+    })
+    g = a.groupBy("URL", "batch_id").agg(
+        F.count("*").alias("attempts"),
+        F.count("wait_s").alias("waits"),
+        F.min("wait_s").alias("min_wait_s"),
+        F.max("wait_s").alias("max_wait_s"),
+        F.count_if(F.col("_outside")).alias("waits_outside"),
+        F.max("_base_lo").alias("_lo"),
+        F.min("_base_hi").alias("_hi"),
+    )
+    consistent = F.when(F.col("waits") == 0, F.lit(True)).otherwise(
+        F.greatest(F.lit(backoff_min), F.col("_lo")) <= F.least(F.lit(backoff_max), F.col("_hi")))
+    return g.select("URL", "batch_id", "attempts", "waits", "min_wait_s", "max_wait_s", "waits_outside",
+                    (F.col("waits_outside") == 0).alias("within_backoff"), consistent.alias("base_consistent"))

@@ -299,3 +299,21 @@ def corpus_preview(articles: DataFrame, k: int = 5) -> DataFrame:
     keys = articles.select(*KEY).distinct().orderBy(*KEY).limit(k)
     rows = articles.select(*KEY, "header", "text").join(F.broadcast(keys), on=KEY, how="left_semi")
     return rows.dropDuplicates(KEY).orderBy(*KEY)
+
+
+def articles_per_day(articles: DataFrame) -> DataFrame:
+    """Distinct articles (``URL, item_index``) per site and publish day.
+
+    Every day between a site's first and last publish day gets a row, with 0
+    articles on a day without any, so coverage gaps show up as rows; articles
+    without a publish time form one row per site with a null day. The calendar
+    has one row per (site, day) of the span, never per article.
+    """
+    keyed = articles.select("site", "URL", "item_index", F.to_date("time").alias("day")).distinct()
+    counts = keyed.groupBy("site", "day").agg(F.count("*").alias("articles"))
+    span = (counts.filter(F.col("day").isNotNull())
+            .groupBy("site").agg(F.min("day").alias("_lo"), F.max("day").alias("_hi")))
+    calendar = span.select("site", F.explode(F.sequence("_lo", "_hi")).alias("day"),
+                           F.lit(0).cast("bigint").alias("articles"))
+    return (counts.unionByName(calendar).groupBy("site", "day")
+            .agg(F.sum("articles").cast("bigint").alias("articles")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusmill.operators import attempts as at
+from corpusmill.operators.fetch import RetryPolicy
 from corpusmill.sources.tables import read_table
 
 
@@ -25,6 +26,13 @@ def fetch_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame
     return at.latency_percentiles(_attempts(spark, tables_dir, ["host", "http_status", "elapsed_ms"]))
 
 
+def fetch_backoff_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per URL and fetch run: retry waits against the default backoff rule."""
+    a = _attempts(spark, tables_dir, ["URL", "batch_id", "attempt", "started_at", "attempt_id", "elapsed_ms"])
+    p = RetryPolicy()
+    return at.backoff_audit(a, p.backoff_min, p.backoff_max, p.factor, p.jitter)
+
+
 def host_politeness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = _attempts(spark, tables_dir, ["host", "started_at", "attempt_id"])
     sites = read_table(spark, tables_dir, "site_profiles", ["host", "delay_min_s", "lanes"])
@@ -63,3 +71,29 @@ SELECT host, CAST(count(*) AS BIGINT) AS attempts, any_value(allowed) AS allowed
        CAST(count(*) FILTER (WHERE gap_s < allowed) AS BIGINT) AS violations,
        CASE WHEN count(*) > 1 THEN count(*) FILTER (WHERE gap_s < allowed) / (count(*) - 1) END AS violation_rate
 FROM g GROUP BY host"""
+
+_P = RetryPolicy()
+
+FETCH_BACKOFF_AUDIT_SQL = f"""
+WITH a AS (
+  SELECT URL, batch_id,
+         lag(started_at) OVER w AS ps, lag(elapsed_ms) OVER w AS pe, lag(attempt) OVER w AS pk, started_at
+  FROM fetch_attempts
+  WINDOW w AS (PARTITION BY URL, batch_id ORDER BY attempt, started_at, attempt_id)),
+b AS (
+  SELECT URL, batch_id,
+         (epoch_us(started_at) - epoch_us(ps)) / 1e6 - coalesce(pe, 0) / 1e3 AS wait_s,
+         pow({_P.factor!r}::DOUBLE, pk - 1) AS sc
+  FROM a),
+c AS (
+  SELECT URL, batch_id, CAST(count(*) AS BIGINT) AS attempts, CAST(count(wait_s) AS BIGINT) AS waits,
+         min(wait_s) AS min_wait_s, max(wait_s) AS max_wait_s,
+         CAST(count(*) FILTER (WHERE NOT (wait_s BETWEEN {_P.backoff_min * (1 - _P.jitter)!r}::DOUBLE * sc
+                                                  AND {_P.backoff_max * (1 + _P.jitter)!r}::DOUBLE * sc)) AS BIGINT)
+           AS waits_outside,
+         max(wait_s / (sc * {1 + _P.jitter!r}::DOUBLE)) AS lo, min(wait_s / (sc * {1 - _P.jitter!r}::DOUBLE)) AS hi
+  FROM b GROUP BY URL, batch_id)
+SELECT URL, batch_id, attempts, waits, min_wait_s, max_wait_s, waits_outside, waits_outside = 0 AS within_backoff,
+       CASE WHEN waits = 0 THEN true
+            ELSE greatest({_P.backoff_min!r}::DOUBLE, lo) <= least({_P.backoff_max!r}::DOUBLE, hi) END AS base_consistent
+FROM c"""

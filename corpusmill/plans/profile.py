@@ -167,6 +167,11 @@ def approx_distinct_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apx.approx_distinct(texts, "t", name="approx_documents")
 
 
+def articles_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles per site and publish day, with zero rows for the gap days of each site's span."""
+    return prof.articles_per_day(_articles(spark, tables_dir, ["URL", "item_index", "site", "time"]))
+
+
 # Reference SQL (DuckDB) ----------------------------------------------------
 
 _CLEAN = """
@@ -312,3 +317,13 @@ SELECT URL, item_index,
        CAST(length(replace(coalesce(header, ''), chr(160), ' ') || chr(10)
                    || replace(coalesce(text, ''), chr(160), ' ')) AS BIGINT) AS chars_count
 FROM parsed_articles"""
+
+ARTICLES_PER_DAY_SQL = """
+WITH k AS (SELECT DISTINCT site, URL, item_index, CAST(time AS DATE) AS day FROM parsed_articles),
+c AS (SELECT site, day, CAST(count(*) AS BIGINT) AS articles FROM k GROUP BY site, day),
+s AS (SELECT site, min(day) AS lo, max(day) AS hi FROM c WHERE day IS NOT NULL GROUP BY site),
+d AS (SELECT site, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM s)
+SELECT d.site, d.day, CAST(coalesce(c.articles, 0) AS BIGINT) AS articles
+FROM d LEFT JOIN c ON d.site IS NOT DISTINCT FROM c.site AND d.day = c.day
+UNION ALL
+SELECT site, day, articles FROM c WHERE day IS NULL"""

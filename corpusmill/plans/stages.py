@@ -59,6 +59,12 @@ def url_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.url_variant_groups(read_table(spark, tables_dir, "url_queue", ["URL"]))
 
 
+def payload_bytes_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload rows, URLs and stored bytes per site and format of the payload stage."""
+    payloads = read_table(spark, tables_dir, "payloads", ["URL", "format", "content"])
+    return st.payload_bytes(payloads, read_table(spark, tables_dir, "site_profiles", ["host", "site"]))
+
+
 def approx_distinct_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = read_table(spark, tables_dir, "url_queue", ["site", "URL"])
     return apx.approx_distinct(q, "URL", by="site", name="approx_urls")
@@ -151,3 +157,10 @@ UNION_BATCHES_SQL = """
 SELECT URL, error, site, CAST(NULL AS BIGINT) AS batch_id FROM url_queue
 UNION ALL
 SELECT URL, error, CAST(NULL AS VARCHAR) AS site, batch_id FROM payloads"""
+
+PAYLOAD_BYTES_BY_SITE_SQL = """
+WITH h AS (SELECT host, min(site) AS site FROM site_profiles GROUP BY host)
+SELECT h.site, p.format, CAST(count(*) AS BIGINT) AS payloads, CAST(count(DISTINCT p.URL) AS BIGINT) AS urls,
+       CAST(coalesce(sum(octet_length(p.content)), 0) AS BIGINT) AS bytes
+FROM payloads p LEFT JOIN h ON regexp_extract(p.URL, '^https?://([^/:?#]*)', 1) = h.host
+GROUP BY h.site, p.format"""
