@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.functions import html_udfs as hu
+from corpusmill.functions.timeparse import parse_time_by_pattern
 from corpusmill.operators import extract as ex
 from corpusmill.plans import runs
 from corpusmill.session import fresh_dir
-from corpusmill.sources.tables import read_table
+from corpusmill.sources.tables import ARTICLES, conform, read_table
 
 ARTICLE_OUT = ["URL", "item_index", "header", "text", "category", "time"]
 PAIR_OUT = ["URL", "item_index", "source_text", "target_text", "quality_score", "category"]
@@ -67,7 +68,6 @@ def publish_time_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conform_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored articles projected onto the article stage schema, with typed
     nulls for the columns they do not carry (payload bytes, pair fields)."""
-    from corpusmill.sources.tables import ARTICLES, conform
     return conform(read_table(spark, tables_dir, "parsed_articles"), ARTICLES)
 
 
@@ -84,7 +84,6 @@ def parse_publish_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = ex.parse_articles(ex.with_site(ex.current_payloads(payloads), sites))
     rows = (parsed.filter(F.col("_reason").isNull())
             .select("URL", "site", "time_pattern", F.explode("_items").alias("it")))
-    from corpusmill.functions.timeparse import parse_time_by_pattern
     return rows.select("URL", F.col("it.item_index").alias("item_index"), "site",
                        F.col("it.time_str").alias("time_text"),
                        parse_time_by_pattern(F.col("it.time_str"), "time_pattern", ex.time_patterns(sites)).alias("time"))
