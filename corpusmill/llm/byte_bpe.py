@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 #: How texts are split into words before any merge, as the rank files expect it.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Encoded words that each Python worker remembers, and the longest of them in characters.
-KEPT_WORDS, KEPT_LENGTH = 500_000, 40
+KEPT_WORDS, KEPT_LENGTH = 300_000, 40
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -16,8 +16,10 @@ from __future__ import annotations
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,9 @@ HEADER = np.dtype([("magic", "<u4"), ("length", "<u4")])
 FOOTER = np.dtype([("frames", "<u8"), ("magic", "<u4")])
 TABLE_MAGIC, END_MAGIC = 0x184D2A5E, 0x8F92EAB1
 NULL_ID = -2**63
-#: Encoded words that each Python worker remembers, the longest of them, and characters encoded together.
-KEPT_WORDS, KEPT_LENGTH, TOGETHER = 500_000, 40, 1_000_000
+#: Encoded words that each Python worker remembers; it forgets all after a text of over ``LONG_TEXT``
+#: characters, whose words may themselves be very long.
+KEPT_WORDS, LONG_TEXT = 400_000, 10_000_000
 
 
 def _open(path: str):
@@ -44,39 +47,51 @@ def _open(path: str):
     return fs.FileSystem.from_uri(re.sub(r"^file:/*", "file:///", path))
 
 
-def _word_ids(tokenizer, words: list[str]) -> list[bytes]:
-    """The ids of each word, all encoded in one call."""
-    done = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    ids = np.array(done.ids, "<u4").tobytes()
-    ends = np.cumsum(np.bincount(np.array(done.word_ids, np.int64), minlength=len(words)) * 4).tolist()
-    return [ids[a:b] for a, b in zip([0, *ends], ends)]
+class _Letters(dict):
+    """Each letter's form in the vocabulary, by code point; ``\0`` if it isn't a piece of its own kind."""
 
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
 
-def encode_texts(tokenizer, texts: Iterable[str], known: dict[str, bytes]) -> Iterator[bytes]:
-    """The ids of each text, for tokenizers that never join characters across a space.
+    def __missing__(self, code: int) -> str:
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(chr(code)))
+        self[code] = form = pieces[0][0] if len(pieces) == 1 else "\0"
+        return form
 
-    Words repeat, so each is encoded once and kept in ``known``.
-    """
-    group, length = [], 0
-
-    def flush():
-        new = list(set().union(*group).difference(known))
-        if new:
-            known.update(zip(new, _word_ids(tokenizer, new)))
-        yield from (b"".join(map(known.__getitem__, words)) for words in group)
-        for word in new:
-            if len(word) > KEPT_LENGTH:
-                del known[word]
-        if len(known) > KEPT_WORDS:
-            known.clear()
 
+class WordEncoder:
+    """Encodes words with a tokenizer that cuts texts at white space and where letters meet other characters."""
+
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.model, self.letters, self.ends = self.tokenizer.model, _Letters(self.tokenizer), {"": b""}
+
+    def encode(self, word: str) -> bytes:
+        """The ids of a word. Most are letters and perhaps a full stop or comma, which need only the model."""
+        stem = word.rstrip(".,")
+        if stem.isalpha() and is_normalized("NFC", stem) and "\0" not in (form := stem.translate(self.letters)):
+            end = word[len(stem):]
+            if end not in self.ends:
+                self.ends[end] = self._whole(end)
+            return array("I", [t.id for t in self.model.tokenize(form)]).tobytes() + self.ends[end]
+        return self._whole(word)
+
+    def _whole(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+
+def encode_texts(encoder: WordEncoder, texts: Iterable[str], known: dict[str, bytes]) -> Iterator[bytes]:
+    """The ids of each text. Words repeat, so each is encoded once and kept in ``known``."""
     for text in texts:
-        group.append(text.split(" "))
-        length += len(text)
-        if length >= TOGETHER:
-            yield from flush()
-            group, length = [], 0
-    yield from flush()
+        words = text.replace("\n", " ").split(" ")
+        for word in set(words).difference(known):
+            known[word] = encoder.encode(word)
+        yield b"".join(map(known.__getitem__, words))
+        if len(known) > KEPT_WORDS or len(text) > LONG_TEXT:
+            known.clear()
 
 
 def encode_frames(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
@@ -86,16 +101,13 @@ def encode_frames(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
         state, pack = shared.value, zstandard.ZstdCompressor(level=3).compress
-        if "tokenizer" not in state:
-            state["tokenizer"] = Tokenizer.from_str(state["json"])
-            state["tokenizer"].encode_special_tokens = True  # their names in a text are ordinary text
+        if "encoder" not in state:
+            state["encoder"] = WordEncoder(state["json"])
         for batch in batches:
             texts = (t.as_py() or "" for t in batch.column("text"))
             rows = [(len(ids) // 4 + 1, zlib.crc32(ids + end), pack(ids + end))
-                    for ids in encode_texts(state["tokenizer"], texts, state["known"])]
+                    for ids in encode_texts(state["encoder"], texts, state["known"])]
             tokens, crcs, frames = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(tokens, pa.int64()), pa.array(crcs, pa.int64()), pa.array(frames, pa.binary())],
@@ -112,7 +124,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int = 2, fol
     Returns one row per file: its path, number of documents and of ids, and
     ``start``, the number of ids in all files before it. Only listed files count:
     a task that fails and runs again writes a new file, and the old one is
-    ignored. A null text is encoded as an empty one. Null ids come first, and
+    ignored. The tokenizer must cut texts at white space and where letters meet other
+    characters. A null text is encoded as an empty one. Null ids come first, and
     rows that repeat an id each get a frame. An empty table gives no file.
     ``folder`` defaults to a new one under the shared checkpoint folder.
     """

@@ -20,7 +20,7 @@ def ids_of(texts):
 
 @pytest.fixture(scope="module")
 def texts():
-    return odd_texts() + ["İI ǅ é  ́x", "don't STOP...now 'sword", "<|endoftext|> a", "x" * 500]
+    return odd_texts() + ["İI ǅ é  ́x", "don't STOP...now 'sword", "<|endoftext|> a", "x" * 500, "ΟΔΟΣ, Σ. ᄀ\u1161 각., . ,. a.,b ..a 1,000 été. e\u0301te \u01c5. ﬁ ß, ß\u0300"]
 
 
 def test_files_give_back_every_document_in_order(spark, texts):
