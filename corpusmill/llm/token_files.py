@@ -17,7 +17,7 @@ import re
 import uuid
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import accumulate
 from unicodedata import is_normalized
 
@@ -59,45 +59,44 @@ class _Letters(dict):
         return form
 
 
-class WordEncoder:
-    """Encodes words with a tokenizer that cuts texts at white space and where letters meet other characters."""
+class WordEncoder(dict):
+    """The ids of every word met so far; a new word is encoded when it is looked up.
+
+    The tokenizer must cut texts at white space and where letters meet other
+    characters, and treat capital A to Z like small letters.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.model, self.letters, self.ends = self.tokenizer.model, _Letters(self.tokenizer), {"": b""}
+        self.model, self.letters = self.tokenizer.model, _Letters(self.tokenizer)
 
-    def encode(self, word: str) -> bytes:
-        """The ids of a word. Most are letters and perhaps a full stop or comma, which need only the model."""
+    def __missing__(self, word: str) -> bytes:
+        """Most words are letters and perhaps a full stop or comma, which need only the model."""
         stem = word.rstrip(".,")
-        if stem.isalpha() and is_normalized("NFC", stem) and "\0" not in (form := stem.translate(self.letters)):
-            end = word[len(stem):]
-            if end not in self.ends:
-                self.ends[end] = self._whole(end)
-            return array("I", [t.id for t in self.model.tokenize(form)]).tobytes() + self.ends[end]
-        return self._whole(word)
-
-    def _whole(self, word: str) -> bytes:
-        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-
-
-def encode_texts(encoder: WordEncoder, texts: Iterable[str], known: dict[str, bytes]) -> Iterator[bytes]:
-    """The ids of each text. Words repeat, so each is encoded once and kept in ``known``."""
-    for text in texts:
-        words = text.replace("\n", " ").split(" ")
-        for word in set(words).difference(known):
-            known[word] = encoder.encode(word)
-        yield b"".join(map(known.__getitem__, words))
-        if len(known) > KEPT_WORDS or len(text) > LONG_TEXT:
-            known.clear()
+        plain = stem.lower() if stem.isascii() else stem
+        if stem and plain != word and stem.isalpha():
+            ids = self[plain] + self[word[len(stem):]]
+        elif stem.isalpha() and is_normalized("NFC", stem) and "\0" not in (form := stem.translate(self.letters)):
+            ids = array("I", [t.id for t in self.model.tokenize(form)]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        ids = b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        if len(self) > KEPT_WORDS or len(text) > LONG_TEXT:
+            self.clear()
+        return ids
 
 
 def encode_frames(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """One row per document: id, number of ids, their CRC-32 and the compressed frame."""
     # Workers keep the broadcast value between tasks, and with it the words they have met.
-    shared = docs.sparkSession.sparkContext.broadcast({"json": tokenizer_json, "known": {}})
+    shared = docs.sparkSession.sparkContext.broadcast({"json": tokenizer_json})
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,9 +104,8 @@ def encode_frames(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str
         if "encoder" not in state:
             state["encoder"] = WordEncoder(state["json"])
         for batch in batches:
-            texts = (t.as_py() or "" for t in batch.column("text"))
-            rows = [(len(ids) // 4 + 1, zlib.crc32(ids + end), pack(ids + end))
-                    for ids in encode_texts(state["encoder"], texts, state["known"])]
+            texts = (state["encoder"].encode(t.as_py() or "") + end for t in batch.column("text"))
+            rows = [(len(ids) // 4, zlib.crc32(ids), pack(ids)) for ids in texts]
             tokens, crcs, frames = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(tokens, pa.int64()), pa.array(crcs, pa.int64()), pa.array(frames, pa.binary())],
@@ -125,7 +123,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int = 2, fol
     ``start``, the number of ids in all files before it. Only listed files count:
     a task that fails and runs again writes a new file, and the old one is
     ignored. The tokenizer must cut texts at white space and where letters meet other
-    characters. A null text is encoded as an empty one. Null ids come first, and
+    characters (see ``WordEncoder``). A null text is encoded as an empty one. Null ids come first, and
     rows that repeat an id each get a frame. An empty table gives no file.
     ``folder`` defaults to a new one under the shared checkpoint folder.
     """
