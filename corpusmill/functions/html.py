@@ -15,7 +15,7 @@ from html.parser import HTMLParser
 _HTML_WS = re.compile(r"[ \t\n\r\f]+")
 _BREAK = "\x00"
 
-SKIP_TAGS = {"script", "style", "noscript", "template", "head", "iframe", "svg", "object", "select"}
+SKIP_TAGS = {"script", "style", "head"}
 BLOCK_TAGS = {
     "p", "div", "section", "article", "header", "footer", "main", "aside", "nav", "address",
     "figure", "figcaption", "form", "fieldset", "table", "thead", "tbody", "tfoot", "tr",
@@ -235,6 +235,8 @@ class ArticlePage(HTMLParser):
             return
         if self.body_depth is not None:
             self.body.start(tag, attrs)
+            if tag not in ("br", "hr", "img"):
+                self.body.end(tag)
 
     def handle_endtag(self, tag):
         if tag == "div":

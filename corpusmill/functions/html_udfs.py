@@ -56,7 +56,7 @@ def _convert_one(v) -> tuple[str | None, str | None]:
     try:
         return html_to_markdown(_as_text(v)), None
     except Exception as exc:  # a failure fails this row only
-        return None, f"conversion failed: {type(exc).__name__}: {exc}"[:500]
+        return None, f"conversion failed: {type(exc).__name__}: {exc}"
 
 
 @F.pandas_udf(MARKDOWN_RESULT)

@@ -73,8 +73,21 @@ def _decoded(df: DataFrame) -> DataFrame:
               .withColumn("_s", F.when(F.col("_valid"), s)))
 
 
+def json_value(text: Column) -> Column:
+    """The text's JSON value, null unless the text is exactly one.
+
+    The parser stops after the first value. It therefore gets a list of the text
+    and a number that depends on it, which only comes back as the second of two
+    items if the text is one whole value.
+    """
+    check = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), check.cast("string"), F.lit("]")))
+    whole = (F.size(F.try_variant_get(both, "$", "array<variant>")) == 2) & (F.try_variant_get(both, "$[1]", "bigint") == check)
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+
+
 def _json(df: DataFrame) -> DataFrame:
-    d = _decoded(df).withColumn("_v", F.try_parse_json("_s"))
+    d = _decoded(df).withColumn("_v", json_value(F.col("_s")))
     return (d.withColumn("_obj", F.try_variant_get("_v", "$", "map<string,variant>"))
              .withColumn("_nkeys", F.size(F.map_keys("_obj"))))
 
@@ -241,7 +254,11 @@ def _pairs_html(df: DataFrame, src: str, tgt: str) -> DataFrame:
 def marker_pairs(text: Column, src_marker: str = "EN:", tgt_marker: str = "KA:") -> Column:
     """Pairs of a line starting with ``src_marker`` directly followed by a line
     starting with ``tgt_marker``; marker text removed and whitespace trimmed."""
-    lines = F.split(text, "\n")
+    # A list of one item binds the lines to a name, so that they are split once.
+    return F.transform(F.array(F.split(text, "\n")), lambda lines: _marked(lines, src_marker, tgt_marker))[0]
+
+
+def _marked(lines: Column, src_marker: str, tgt_marker: str) -> Column:
     n = F.size(lines)
     starts = F.filter(F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0))),
                       lambda j: F.get(lines, j).startswith(src_marker) & F.coalesce(

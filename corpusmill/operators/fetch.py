@@ -97,7 +97,7 @@ def call_with_retries(call: Callable[[], object], policy: RetryPolicy, rng: rand
         try:
             return call(), None, k + 1
         except Exception as exc:  # any failure is retried
-            last = f"{type(exc).__name__}: {exc}"[:300]
+            last = f"{type(exc).__name__}: {exc}"
             if k + 1 < policy.max_attempts:
                 wait = base * policy.factor ** k * (1 + rng.uniform(-policy.jitter, policy.jitter))
                 clock.sleep(wait)

@@ -35,8 +35,12 @@ def expand_links(frontier: DataFrame, link_fn: Callable[[str], tuple[list, list]
         for batch in batches:
             rows = {"URL": [], "follow": [], "emit": [], "error": [], "attempts": []}
             for url in batch.column(0).to_pylist():
-                res, err, n = call_with_retries(lambda: link_fn(url), policy, url_rng(url, "links"), clock)
-                follow, emit = (list(res[0]), list(res[1])) if res is not None else (None, None)
+                def links():
+                    follow, emit = link_fn(url)
+                    return [str(u) for u in follow], [str(u) for u in emit]
+
+                res, err, n = call_with_retries(links, policy, url_rng(url, "links"), clock)
+                follow, emit = res if res is not None else (None, None)
                 rows["URL"].append(url)
                 rows["follow"].append(follow)
                 rows["emit"].append(emit)
@@ -69,16 +73,14 @@ def custom_extract(payloads: DataFrame, extractor: Callable[[dict], object], sch
             rows = []
             for r in batch.to_pylist():
                 try:
-                    res = extractor(r)
-                except Exception as exc:  # this payload only
+                    res = extractor(r) or []
+                    found = [dict(rec) for rec in (res if isinstance(res, list) else [res])]
+                    rows.append(pa.RecordBatch.from_pylist([{n: rec.get(n) for n in names} for rec in found], schema=arrow))
+                except Exception as exc:  # this payload only, also if its result doesn't fit the columns
                     if keep_errors:
-                        rows.append({"URL": r.get("URL"), "extract_error": f"{type(exc).__name__}: {exc}"[:300]})
-                    continue
-                if not res:
-                    continue
-                for rec in (res if isinstance(res, list) else [res]):
-                    rows.append(dict(rec))
-            yield pa.RecordBatch.from_pylist([{n: rec.get(n) for n in names} for rec in rows], schema=arrow)
+                        error = {"URL": r.get("URL"), "extract_error": f"{type(exc).__name__}: {exc}"}
+                        rows.append(pa.RecordBatch.from_pylist([{n: error.get(n) for n in names}], schema=arrow))
+            yield from pa.Table.from_batches(rows, schema=arrow).combine_chunks().to_batches()
 
     return payloads.mapInArrow(run, out_schema)
 
@@ -101,6 +103,15 @@ _HOOK_OUT = T.StructType([
 ])
 
 
+def _pair(d: dict, source_lang: str, target_lang: str) -> dict:
+    return {
+        "source_text": d.get("source_text"), "target_text": d.get("target_text"),
+        "source_lang": d.get("source_lang") or source_lang, "target_lang": d.get("target_lang") or target_lang,
+        "quality_score": d.get("quality_score"), "category": d.get("category", d.get("domain")),
+        "alignment_info": {str(k): str(v) for k, v in (d.get("alignment_info") or {}).items()} or None,
+    }
+
+
 def custom_pair_extract(payloads: DataFrame, pair_fn: Callable[[dict], list | None],
                         source_lang: str = "en", target_lang: str = "ka") -> tuple[DataFrame, DataFrame]:
     """Apply ``pair_fn(row) -> list of pair dicts or None`` to each payload.
@@ -117,27 +128,15 @@ def custom_pair_extract(payloads: DataFrame, pair_fn: Callable[[dict], list | No
             rows = []
             for r in batch.to_pylist():
                 try:
-                    res = pair_fn(r)
-                except Exception as exc:  # this payload only
-                    rows.append({"URL": r.get("URL"), "fallback": False, "pairs": None,
-                                 "hook_error": f"{type(exc).__name__}: {exc}"[:300]})
-                    continue
-                if res is None:
-                    rows.append({"URL": r.get("URL"), "fallback": True, "pairs": None, "hook_error": None})
-                    continue
-                pairs = []
-                for p in res:
-                    d = dict(p)
-                    pairs.append({
-                        "source_text": d.get("source_text"), "target_text": d.get("target_text"),
-                        "source_lang": d.get("source_lang") or source_lang,
-                        "target_lang": d.get("target_lang") or target_lang,
-                        "quality_score": d.get("quality_score"),
-                        "category": d.get("category", d.get("domain")),
-                        "alignment_info": {str(k): str(v) for k, v in (d.get("alignment_info") or {}).items()} or None,
-                    })
-                rows.append({"URL": r.get("URL"), "fallback": False, "pairs": pairs, "hook_error": None})
-            yield pa.RecordBatch.from_pylist(rows, schema=arrow)
+                    found = pair_fn(r)
+                    pairs = None if found is None else [_pair(dict(p), source_lang, target_lang) for p in found]
+                    row = pa.RecordBatch.from_pylist(
+                        [{"URL": r.get("URL"), "fallback": found is None, "pairs": pairs, "hook_error": None}], schema=arrow)
+                except Exception as exc:  # this payload only, also if its result doesn't fit the columns
+                    row = pa.RecordBatch.from_pylist([{"URL": r.get("URL"), "fallback": False, "pairs": None,
+                                                       "hook_error": f"{type(exc).__name__}: {exc}"}], schema=arrow)
+                rows.append(row)
+            yield from pa.Table.from_batches(rows, schema=arrow).combine_chunks().to_batches()
 
     out = payloads.mapInArrow(run, _HOOK_OUT)
     pairs = (out.filter(~F.col("fallback") & F.col("pairs").isNotNull())

@@ -40,7 +40,7 @@ def pending_rows(rows: DataFrame, finished: DataFrame) -> DataFrame:
 
 def stage_progress(queue: DataFrame, stage: DataFrame) -> DataFrame:
     """Per site: discovered URLs and how many are completed, failed or pending."""
-    discovered = queue.groupBy("URL").agg(F.min("site").alias("site"))
+    discovered = queue.select("URL", "site").distinct()
     status = stage.groupBy("URL").agg(F.max(F.col("error").isNull()).alias("done"))
     j = discovered.join(status, on="URL", how="left")
     return j.groupBy("site").agg(

@@ -109,7 +109,7 @@ def pages_to_markdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetched payloads outside PDF whose bytes are not valid UTF-8."""
-    p = _payloads(spark, tables_dir).filter(F.col("content").isNotNull() & (F.col("format") != "pdf"))
+    p = _payloads(spark, tables_dir).filter(F.col("content").isNotNull() & ~F.col("format").eqNullSafe("pdf"))
     bad = p.filter(~F.is_valid_utf8(F.col("content").cast("string")))
     return bad.select("URL", "batch_id", "fetched_at", "format").dropDuplicates(["URL", "batch_id", "fetched_at"])
 
@@ -120,7 +120,7 @@ def drop_empty_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     mins = F.create_map(*[x for k, v in ex.MIN_KEYS.items() for x in (F.lit(k), F.lit(v))])
     p = ex.with_site(_payloads(spark, tables_dir).filter(F.col("error").isNull() | (F.col("error") == "")), sites)
     s = p.withColumn("_s", F.when(F.is_valid_utf8(F.col("content").cast("string")), F.col("content").cast("string")))
-    obj = F.try_variant_get(F.try_parse_json("_s"), "$", "map<string,variant>")
+    obj = F.try_variant_get(ex.json_value(F.col("_s")), "$", "map<string,variant>")
     n = s.withColumn("n_keys", F.size(F.map_keys(obj)).cast("int")).filter(obj.isNotNull())
     return (n.filter(F.col("n_keys") >= F.element_at(mins, F.col("extractor")))
             .select("URL", "batch_id", "fetched_at", "n_keys"))

@@ -89,7 +89,7 @@ FROM payloads p JOIN (SELECT URL, max(batch_id) AS b FROM payloads GROUP BY URL)
   ON p.URL = m.URL AND p.batch_id = m.b"""
 
 STAGE_PROGRESS_SQL = """
-WITH d AS (SELECT URL, min(site) AS site FROM url_queue GROUP BY URL),
+WITH d AS (SELECT DISTINCT URL, site FROM url_queue),
 s AS (SELECT URL, bool_or(error IS NULL) AS done FROM payloads GROUP BY URL)
 SELECT site, CAST(count(*) AS BIGINT) AS discovered,
        CAST(count(*) FILTER (WHERE done) AS BIGINT) AS completed,
