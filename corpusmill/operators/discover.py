@@ -12,12 +12,14 @@ crawl resumes from its last finished level.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corpusmill.operators.fetch import RetryPolicy, SystemClock
+from corpusmill.operators.hooks import EXPANDED, expand_links
 from corpusmill.sources.tables import is_committed
 
 NODE_SCHEMA = T.StructType([
@@ -27,29 +29,32 @@ NODE_SCHEMA = T.StructType([
 ])
 
 
-def expand_id_ranges(seeds: DataFrame, sep: str, block: int = 10_000, tasks: int | None = None) -> DataFrame:
+def expand_id_ranges(seeds: DataFrame, sep: Column | str, block: int = 10_000, tasks: int | None = None,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     """``seed_id, id, URL`` for every id-range seed (``seed_id, seed_url, id_limit``).
 
-    The seed URL must end in ``sep`` followed by digits (no trimming); leading
+    ``sep`` is one text for all seeds or a column with each seed's own, and
+    ``keep`` names further columns to carry along. The seed URL must end in ``sep`` followed by digits (no trimming); leading
     zeros are dropped from the generated ids and the seed itself is not emitted.
     """
     spark = seeds.sparkSession
-    rx = f"^(.*){re.escape(sep)}([0-9]+)\\z"
-    s = (seeds.filter(F.col("id_limit").isNotNull() & F.col("seed_url").rlike(rx))
-         .select("seed_id", F.regexp_extract("seed_url", rx, 1).alias("prefix"),
-                 F.regexp_extract("seed_url", rx, 2).try_cast("bigint").alias("n"),
+    sep = F.lit(sep) if isinstance(sep, str) else sep
+    rx = F.concat(F.lit("^(.*\\Q"), sep, F.lit("\\E)([0-9]+)\\z"))
+    s = (seeds.filter(F.col("id_limit").isNotNull() & F.rlike("seed_url", rx))
+         .select("seed_id", *keep, F.call_function("regexp_extract", F.col("seed_url"), rx, F.lit(1)).alias("prefix"),
+                 F.call_function("regexp_extract", F.col("seed_url"), rx, F.lit(2)).try_cast("bigint").alias("n"),
                  F.col("id_limit").cast("bigint").alias("last")))
     s = s.filter(F.col("n").isNotNull() & (F.col("n") < F.col("last")))
     s = s.withColumn("first", F.col("n") + 1)
     nblocks = F.floor((F.col("last") - F.col("first")) / block).cast("bigint")
-    blocks = s.select("seed_id", "prefix", "first", "last",
+    blocks = s.select("seed_id", *keep, "prefix", "first", "last",
                       F.explode(F.sequence(F.lit(0).cast("bigint"), nblocks)).alias("b"))
     tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = blocks.repartition(tasks, "seed_id", "b")
     lo = F.col("first") + F.col("b") * block
     hi = F.least(lo + (block - 1), F.col("last"))
-    ids = blocks.select("seed_id", "prefix", F.explode(F.sequence(lo, hi)).alias("id"))
-    return ids.select("seed_id", "id", F.concat("prefix", F.lit(sep), F.col("id").cast("string")).alias("URL"))
+    ids = blocks.select("seed_id", *keep, "prefix", F.explode(F.sequence(lo, hi)).alias("id"))
+    return ids.select("seed_id", *keep, "id", F.concat("prefix", F.col("id").cast("string")).alias("URL"))
 
 
 def link_graph(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -77,11 +82,13 @@ def _committed_levels(spark: SparkSession, state_dir: str) -> list[int]:
     return out
 
 
-def crawl(spark: SparkSession, seeds: DataFrame, follow: DataFrame, state_dir: str,
-          max_depth: int | None = None) -> DataFrame:
+def crawl(spark: SparkSession, seeds: DataFrame, follow: DataFrame | Callable[[DataFrame, int], DataFrame],
+          state_dir: str, max_depth: int | None = None) -> DataFrame:
     """Breadth-first crawl from ``seeds`` (``label, URL``) over ``follow`` edges
     (``src, dst``). Returns every reached node as ``label, URL, level``.
 
+    ``follow`` may also be a function that finds the edges of one level's nodes.
+
     Each node is expanded once per label: level k+1 holds follow targets of
     level k never seen before. Levels are committed under ``state_dir``; a rerun
     continues after the last committed level and stops when a level is empty.
@@ -101,7 +108,8 @@ def crawl(spark: SparkSession, seeds: DataFrame, follow: DataFrame, state_dir: s
     while not frontier_empty and (max_depth is None or k < max_depth):
         frontier = spark.read.schema(NODE_SCHEMA).parquet(_level_path(state_dir, k))
         visited = read_levels(k).select("label", "URL")
-        nxt = (frontier.join(follow, frontier["URL"] == follow["src"])
+        edges = follow(frontier, k) if callable(follow) else follow
+        nxt = (frontier.join(edges, frontier["URL"] == edges["src"])
                .select("label", F.col("dst").alias("URL")).distinct()
                .join(visited, on=["label", "URL"], how="left_anti")
                .withColumn("level", F.lit(k + 1)))
@@ -111,6 +119,36 @@ def crawl(spark: SparkSession, seeds: DataFrame, follow: DataFrame, state_dir: s
     return read_levels(k)
 
 
+def crawl_live(spark: SparkSession, seeds: DataFrame, link_fn: Callable[[str], tuple[list, list]], state_dir: str,
+               policy: RetryPolicy = RetryPolicy(), clock_factory=SystemClock,
+               max_depth: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Crawl from ``seeds`` (``label, URL``) with a function that reads a page's links.
+
+    ``link_fn(url) -> (follow, emit)`` is called only for pages not seen before,
+    and the links of each level are stored, so a resumed crawl asks for none again.
+    Pages at ``max_depth`` are listed but not read. Returns the same two tables as
+    :func:`crawl_results`; a page whose attempts all failed is not ``ok``.
+    """
+    asked = f"{state_dir.rstrip('/')}/pages"
+
+    def links(frontier: DataFrame, level: int) -> DataFrame:
+        path = f"{asked}/level={level}"
+        if not is_committed(spark, path):
+            urls, before = frontier.select("URL").distinct(), [f"{asked}/level={i}" for i in range(level)]
+            if before:  # another label may have reached a page earlier
+                urls = urls.join(spark.read.schema(EXPANDED).parquet(*before), on="URL", how="left_anti")
+            expand_links(urls, link_fn, policy, clock_factory).write.mode("overwrite").parquet(path)
+        known = spark.read.schema(EXPANDED).parquet(*[f"{asked}/level={i}" for i in range(level + 1)])
+        return known.select(F.col("URL").alias("src"), F.explode("follow").alias("dst")).distinct()
+
+    nodes = crawl(spark, seeds, links, state_dir, max_depth)
+    levels = [p for p in (f"{asked}/level={i}" for i in _committed_levels(spark, state_dir)) if is_committed(spark, p)]
+    pages = spark.read.schema(EXPANDED).parquet(*levels) if levels else spark.createDataFrame([], EXPANDED)
+    good = pages.filter(F.col("error").isNull())
+    emit = good.select(F.col("URL").alias("src"), F.explode("emit").alias("emitted")).distinct()
+    return crawl_results(nodes, good.select("URL"), emit)
+
+
 def crawl_results(nodes: DataFrame, good: DataFrame, emit: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(node levels with ``ok``, emitted URLs with their least depth) per label."""
     flagged = (nodes.join(good.withColumn("ok", F.lit(True)), on="URL", how="left")

@@ -4,7 +4,7 @@ Each URL's *current* payload is its greatest (batch_id, fetched_at, content)
 among rows whose error is null or ''; it is found with a partially aggregated
 ``max`` over a struct, so a polled URL with thousands of payloads never lands
 whole in one task. The site, and with it the extractor, comes from the URL's
-host through a broadcast of the (size-checked) site profile table.
+host through a join with the site profile table.
 
 JSON is parsed in the JVM as VARIANT, which tells a missing key from a JSON
 null. HTML goes through Arrow-batched Python (``html.parser``). Every payload
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from corpusmill.functions import html_udfs as hu
 from corpusmill.functions import text as tx
-from corpusmill.functions.timeparse import parse_time_by_pattern
+from corpusmill.functions.timeparse import parse_time
+from corpusmill.operators import hooks
 from corpusmill.sources.tables import ARTICLES, PAIRS, conform
 
 ARTICLE_EXTRACTORS = ("article_html", "article_json", "listing_json")
@@ -32,9 +33,15 @@ PAIR_EXTRACTORS = ("pairs_json", "pairs_html", "pairs_text")
 MIN_KEYS = {"article_json": 1, "listing_json": 2}
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast a dimension table only after checking that it is small."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def of_sites(payloads: DataFrame, sites: DataFrame, extractors=None) -> DataFrame:
+    """The payloads of the given sites, or of those with one of ``extractors``.
+
+    Applied before payloads are grouped by URL, so that the bytes of other sites
+    are never shuffled.
+    """
+    wanted = sites if extractors is None else sites.filter(F.col("extractor").isin(*extractors))
+    return (payloads.withColumn("_host", tx.url_host("URL"))
+            .join(wanted.select(F.col("host").alias("_host")), on="_host", how="left_semi").drop("_host"))
 
 
 def current_payloads(payloads: DataFrame) -> DataFrame:
@@ -47,24 +54,7 @@ def current_payloads(payloads: DataFrame) -> DataFrame:
 def with_site(df: DataFrame, sites: DataFrame) -> DataFrame:
     """Attach the site profile selected by the exact host of ``URL``."""
     prof = sites.select("host", "site", "extractor", "time_pattern")
-    return df.withColumn("host", tx.url_host("URL")).join(checked_broadcast(prof), on="host", how="inner")
-
-
-def config_values(df: DataFrame, column: str, bound: int) -> list[str]:
-    """The distinct non-null values of a site-configuration column, sorted.
-
-    Each value becomes one branch of a column expression, so their number must
-    stay small; past ``bound`` this raises instead of dropping any value.
-    """
-    rows = df.select(column).where(F.col(column).isNotNull()).distinct().limit(bound + 1).collect()
-    if len(rows) > bound:
-        raise ValueError(f"more than {bound} distinct {column} values in the site profiles")
-    return sorted(r[0] for r in rows)
-
-
-def time_patterns(sites: DataFrame, bound: int = 1000) -> list[str]:
-    """The distinct publish-time patterns of the site profiles."""
-    return config_values(sites, "time_pattern", bound)
+    return df.withColumn("host", tx.url_host("URL")).join(prof, on="host", how="inner")
 
 
 def _decoded(df: DataFrame) -> DataFrame:
@@ -86,7 +76,13 @@ def json_value(text: Column) -> Column:
     return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
-def _json(df: DataFrame) -> DataFrame:
+def json_payloads(df: DataFrame) -> DataFrame:
+    """Add each payload's JSON object and its number of distinct top-level keys.
+
+    Of repeated keys the last one counts. Spark's parser only allows them by a
+    session setting, which this turns on.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     d = _decoded(df).withColumn("_v", json_value(F.col("_s")))
     return (d.withColumn("_obj", F.try_variant_get("_v", "$", "map<string,variant>"))
              .withColumn("_nkeys", F.size(F.map_keys("_obj"))))
@@ -119,7 +115,7 @@ def _no_items() -> Column:
 
 
 def _json_articles(df: DataFrame) -> DataFrame:
-    j = _json(df)
+    j = json_payloads(df)
     reason = (F.when(~F.col("_valid"), "bad_encoding")
               .when(F.col("_obj").isNull(), "bad_json")
               .when(F.col("_nkeys") < MIN_KEYS["article_json"], "empty_payload")
@@ -134,7 +130,7 @@ def _json_articles(df: DataFrame) -> DataFrame:
 
 
 def _json_listings(df: DataFrame) -> DataFrame:
-    j = _json(df)
+    j = json_payloads(df)
     data = _get("_v", "$.data", "array<variant>")
     reason = (F.when(~F.col("_valid"), "bad_encoding")
               .when(F.col("_obj").isNull() | data.isNull(), "bad_json")
@@ -159,14 +155,40 @@ def _html_articles(df: DataFrame, selectors: dict | None = None) -> DataFrame:
 _BRANCHES = {"article_json": _json_articles, "listing_json": _json_listings, "article_html": _html_articles}
 
 
-def parse_articles(current_with_site: DataFrame, extractors=ARTICLE_EXTRACTORS) -> DataFrame:
+def _kept(df: DataFrame, *more: str) -> list[str]:
+    """The payload columns that parsing keeps, with the last run's reject reason if there is one."""
+    return ["URL", "batch_id", "fetched_at", "content", "format", "site", "extractor", *more,
+            *[c for c in ("last_error",) if c in df.columns]]
+
+
+def _by_name(extractors, custom: dict | None) -> dict:
+    return {name: name for name in extractors} | (custom or {})
+
+
+def _custom(df: DataFrame, find, items_type: str) -> DataFrame:
+    found = find("URL", "content", "format", "site")
+    return (df.withColumn("_found", found).withColumn("_reason", F.col("_found.reason"))
+            .withColumn("_items", F.coalesce("_found.items", F.array()).cast(items_type)))
+
+
+def parse_articles(current_with_site: DataFrame, extractors=ARTICLE_EXTRACTORS, custom: dict | None = None,
+                   selectors: dict | None = None) -> DataFrame:
     """Per current payload of an article site: ``_reason`` (null when it yields
-    articles) and ``_items``, the articles before Markdown and time parsing."""
-    keep = ["URL", "batch_id", "fetched_at", "content", "format", "site", "extractor", "time_pattern"]
+    articles) and ``_items``, the articles before Markdown and time parsing.
+
+    ``custom`` maps further extractor names of the site profiles to a function
+    (see :func:`corpusmill.operators.hooks.article_finder`) or to the name of a
+    built-in extractor. ``selectors`` are the page elements of HTML articles.
+    """
+    keep = _kept(current_with_site, "time_pattern")
     parts = []
-    for name in extractors:
+    for name, how in _by_name(extractors, custom).items():
         branch = current_with_site.filter(F.col("extractor") == name).select(*keep)
-        parts.append(_BRANCHES[name](branch).select(*keep, "_reason", "_items"))
+        if callable(how):
+            branch = _custom(branch, hooks.article_finder(how), _ITEMS_TYPE)
+        else:
+            branch = _html_articles(branch, selectors) if how == "article_html" else _BRANCHES[how](branch)
+        parts.append(branch.select(*keep, "_reason", "_items"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -183,7 +205,7 @@ def _one_pass(parsed: DataFrame, item_type: str) -> DataFrame:
         F.explode(F.when(F.col("_reason").isNull(), F.col("_items")).otherwise(reject_item)).alias("it"))
 
 
-def article_stage_rows(parsed: DataFrame, patterns: list[str]) -> DataFrame:
+def article_stage_rows(parsed: DataFrame) -> DataFrame:
     """Articles and reject rows of :func:`parse_articles` output in one pass,
     in the stage schema plus ``site``, ``payload_batch_id``, ``payload_fetched_at``.
 
@@ -197,15 +219,15 @@ def article_stage_rows(parsed: DataFrame, patterns: list[str]) -> DataFrame:
         "URL", F.col("it.item_index").alias("item_index"), F.col("content").alias("raw"),
         F.when(ok, F.col("format")).alias("format"),
         F.col("it.header").alias("header"), text.alias("text"), F.col("it.category").alias("category"),
-        parse_time_by_pattern(F.col("it.time_str"), "time_pattern", patterns).alias("time"),
+        parse_time(F.col("it.time_str"), F.col("time_pattern")).alias("time"),
         F.col("_reason").alias("error"), "site", "batch_id", "fetched_at",
     )
     return conform(out, ARTICLES, {"site": "site", "batch_id": "payload_batch_id", "fetched_at": "payload_fetched_at"})
 
 
-def articles_from_parsed(parsed: DataFrame, patterns: list[str]) -> DataFrame:
+def articles_from_parsed(parsed: DataFrame) -> DataFrame:
     """Article rows (the stage schema plus ``site``) from :func:`parse_articles` output."""
-    return article_stage_rows(parsed, patterns).filter(F.col("error").isNull())
+    return article_stage_rows(parsed).filter(F.col("error").isNull())
 
 
 def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
@@ -214,8 +236,9 @@ def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
 
 def extract_articles(payloads: DataFrame, sites: DataFrame, extractors=ARTICLE_EXTRACTORS) -> tuple[DataFrame, DataFrame]:
     """(articles, rejects) from the current payloads of the article sites."""
-    parsed = parse_articles(with_site(current_payloads(payloads), sites), extractors)
-    return articles_from_parsed(parsed, time_patterns(sites)), rejects_from_parsed(parsed)
+    wanted = of_sites(payloads, sites, extractors)
+    parsed = parse_articles(with_site(current_payloads(wanted), sites), extractors)
+    return articles_from_parsed(parsed), rejects_from_parsed(parsed)
 
 
 # Translation pairs -----------------------------------------------------------
@@ -234,7 +257,7 @@ def _no_pairs() -> Column:
 
 
 def _pairs_json(df: DataFrame, src: str, tgt: str) -> DataFrame:
-    j = _json(df)
+    j = json_payloads(df)
     tr = _get("_v", "$.translations", "array<variant>")
     reason = (F.when(~F.col("_valid"), "bad_encoding")
               .when(F.col("_obj").isNull() | tr.isNull(), "bad_json"))
@@ -279,12 +302,17 @@ def _pairs_text(df: DataFrame, src: str, tgt: str) -> DataFrame:
 _PAIR_BRANCHES = {"pairs_json": _pairs_json, "pairs_html": _pairs_html, "pairs_text": _pairs_text}
 
 
-def parse_pairs(current_with_site: DataFrame, extractors=PAIR_EXTRACTORS, src: str = "en", tgt: str = "ka") -> DataFrame:
-    keep = ["URL", "batch_id", "fetched_at", "content", "format", "site", "extractor"]
+def parse_pairs(current_with_site: DataFrame, extractors=PAIR_EXTRACTORS, src: str = "en", tgt: str = "ka",
+                custom: dict | None = None) -> DataFrame:
+    """Like :func:`parse_articles`, for pair sites. A ``custom`` function that
+    returns None leaves the payload to the article extractor, with the reason
+    ``hooks.TO_ARTICLES``."""
+    keep = _kept(current_with_site)
     parts = []
-    for name in extractors:
+    for name, how in _by_name(extractors, custom).items():
         branch = current_with_site.filter(F.col("extractor") == name).select(*keep)
-        parts.append(_PAIR_BRANCHES[name](branch, src, tgt).select(*keep, "_reason", "_items"))
+        branch = _custom(branch, hooks.pair_finder(how), _PAIRS_TYPE) if callable(how) else _PAIR_BRANCHES[how](branch, src, tgt)
+        parts.append(branch.select(*keep, "_reason", "_items"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -312,5 +340,6 @@ def pairs_from_parsed(parsed: DataFrame, src: str = "en", tgt: str = "ka") -> Da
 def extract_pairs(payloads: DataFrame, sites: DataFrame, extractors=PAIR_EXTRACTORS,
                   src: str = "en", tgt: str = "ka") -> tuple[DataFrame, DataFrame]:
     """(pairs, rejects) from the current payloads of the pair sites."""
-    parsed = parse_pairs(with_site(current_payloads(payloads), sites), extractors, src, tgt)
+    wanted = of_sites(payloads, sites, extractors)
+    parsed = parse_pairs(with_site(current_payloads(wanted), sites), extractors, src, tgt)
     return pairs_from_parsed(parsed, src, tgt), rejects_from_parsed(parsed)

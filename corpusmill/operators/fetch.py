@@ -2,10 +2,10 @@
 
 A *transport* is any picklable callable ``transport(url, timeout_s)`` that
 returns ``(format, bytes)`` (``format`` may be None, the site's payload format
-is used then) and raises on any failure (timeout, HTTP error status...). The
-library ships no network client of its own; callers pass theirs.
+is used then) and raises on any failure (timeout, HTTP error status...).
+``sources.http.HttpGet`` is one; callers may pass their own.
 
-Plan: distinct URLs -> site profile by exact host (size-checked broadcast) ->
+Plan: distinct URLs -> site profile by exact host (a join) ->
 a fixed number of *lanes* per host (``pmod(xxhash64(URL), lanes)``) ->
 ``repartition(tasks, host, lane)`` -> ``mapInArrow``. Every (host, lane) is
 handled by exactly one task, which spaces its request starts by the site's
@@ -188,8 +188,7 @@ def plan_requests(urls: DataFrame, sites: DataFrame | None = None, tasks: int |
     cols = ["host", "payload_format", "delay_min_s", "delay_max_s", "lanes", "max_attempts", "timeout_s"]
     if sites is not None:
         prof = sites.select(*cols)
-        small = prof.limit(100_001).count() <= 100_000
-        u = u.join(F.broadcast(prof) if small else prof, on="host", how="left")
+        u = u.join(prof, on="host", how="left")
     else:
         types = {"payload_format": "string", "delay_min_s": "double", "delay_max_s": "double", "lanes": "int",
                  "max_attempts": "int", "timeout_s": "double"}

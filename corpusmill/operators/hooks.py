@@ -144,3 +144,55 @@ def custom_pair_extract(payloads: DataFrame, pair_fn: Callable[[dict], list | No
              .select("URL", F.col("item_index").cast("int"), "p.*"))
     fallback = out.filter(F.col("fallback")).select("URL")
     return pairs, fallback
+
+
+#: Reject reason of a payload whose pair function returned None.
+TO_ARTICLES = "left to the article extractor"
+
+
+def _finder(function: Callable[[dict], object], to_item: Callable[[int, dict], dict], item: str, on_none: str):
+    """A column function (URL, content, format, site) -> (reason, items) around a caller's function."""
+    kind = T.StructType.fromDDL(f"reason string, items array<struct<{item}>>")
+
+    @F.arrow_udf(kind)
+    def find(urls: pa.Array, contents: pa.Array, formats: pa.Array, sites: pa.Array) -> pa.Array:
+        arrow, rows = pa.struct(list(_arrow_schema(kind))), []
+        for values in zip(*(a.to_pylist() for a in (urls, contents, formats, sites))):
+            try:
+                found = function(dict(zip(("URL", "content", "format", "site"), values)))
+                records = found if isinstance(found, list) else [] if found is None else [found]
+                items = [to_item(i, dict(r)) for i, r in enumerate(records)]
+                row = {"reason": on_none if found is None else None, "items": items}
+                pa.array([row], arrow)  # a value that doesn't fit its column costs this payload only
+            except Exception as exc:
+                row = {"reason": f"{type(exc).__name__}: {exc}", "items": []}
+            rows.append(row)
+        return pa.array(rows, arrow)
+
+    return find
+
+
+def article_finder(extractor: Callable[[dict], object]):
+    """Wrap ``extractor(payload) -> record, list of records or None`` for extraction runs.
+
+    A payload is a dict of URL, content, format and site. A record may have
+    ``header``, ``text``, ``category`` (a list) and ``time``, which is text in the
+    site's time pattern. None rejects the payload; so does an exception or a
+    malformed record.
+    """
+    def item(i: int, r: dict) -> dict:
+        return {"item_index": i, "header": r.get("header"), "body_html": None, "body_md": r.get("text"),
+                "category": r.get("category"), "time_str": r.get("time")}
+
+    return _finder(extractor, item, "item_index:int,header:string,body_html:string,body_md:string,"
+                                    "category:array<string>,time_str:string", "no_articles")
+
+
+def pair_finder(pair_fn: Callable[[dict], object]):
+    """Wrap ``pair_fn(payload) -> list of pair dicts or None`` for extraction runs."""
+    def item(i: int, r: dict) -> dict:
+        return {"item_index": i, "source_text": r.get("source_text"), "target_text": r.get("target_text"),
+                "quality_score": r.get("quality_score"), "category": r.get("category", r.get("domain"))}
+
+    return _finder(pair_fn, item, "item_index:int,source_text:string,target_text:string,quality_score:double,category:string",
+                   TO_ARTICLES)

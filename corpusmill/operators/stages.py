@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.functions.text import WS, url_host
-from corpusmill.operators.extract import checked_broadcast
 
 
 def drop_failed_rows(payloads: DataFrame) -> DataFrame:
@@ -86,11 +85,11 @@ def payload_bytes(payloads: DataFrame, sites: DataFrame) -> DataFrame:
     name if two profiles share a host); payloads of unprofiled hosts keep a null
     site, and failed fetches (null format and content) form their own group.
     Everything is a map-side combining aggregation, so a hot site or URL adds
-    no single-task work; the site table is one row per host and broadcast.
+    no single-task work; the site table has one row per host.
     """
     by_host = sites.groupBy("host").agg(F.min("site").alias("site"))
     p = payloads.select(url_host("URL").alias("host"), "URL", "format", F.octet_length("content").alias("_bytes"))
-    g = p.join(checked_broadcast(by_host), on="host", how="left").groupBy("site", "format").agg(
+    g = p.join(by_host, on="host", how="left").groupBy("site", "format").agg(
         F.count("*").alias("payloads"),
         F.count_distinct("URL").alias("urls"),
         F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("bytes"),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.operators import discover as dv
-from corpusmill.operators import extract as ex
 from corpusmill.session import fresh_dir
 from corpusmill.sources.tables import URLS, conform, is_committed, read_table
 
@@ -14,7 +13,7 @@ from corpusmill.sources.tables import URLS, conform, is_committed, read_table
 def _range_seeds(spark: SparkSession, tables_dir: str, sep: str) -> DataFrame:
     seeds = read_table(spark, tables_dir, "crawl_seeds", ["seed_id", "site", "seed_url", "id_limit"])
     sites = read_table(spark, tables_dir, "site_profiles", ["site", "id_separator"]).filter(F.col("id_separator") == sep)
-    return seeds.join(ex.checked_broadcast(sites.select("site")), on="site", how="left_semi")
+    return seeds.join(sites.select("site"), on="site", how="left_semi")
 
 
 def url_range_path(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,16 +72,10 @@ def discover_to(spark: SparkSession, tables_dir: str, out_dir: str, only_sites:
     if only_sites is not None:
         seeds = seeds.filter(F.col("site").isin(*only_sites))
     sites = read_table(spark, tables_dir, "site_profiles", ["site", "id_separator"]).filter(F.col("id_separator").isNotNull())
-    ranged = None
-    for sep in ex.config_values(sites, "id_separator", 100):
-        sep_sites = sites.filter(F.col("id_separator") == sep).select("site")
-        part = dv.expand_id_ranges(seeds.join(ex.checked_broadcast(sep_sites), on="site", how="left_semi"), sep)
-        part = part.join(seeds.select("seed_id", "site"), on="seed_id").select("URL", "site")
-        ranged = part if ranged is None else ranged.unionByName(part)
+    ranged = dv.expand_id_ranges(seeds.join(sites, on="site"), F.col("id_separator"), keep=("site",)).select("URL", "site")
     _, emitted = _crawl(spark, tables_dir, f"{out_dir}/crawl", label="site", only_sites=only_sites)
     linked = emitted.select("URL", F.col("label").alias("site"))
-    allurls = linked if ranged is None else ranged.unionByName(linked)
-    urls = allurls.groupBy("URL").agg(F.min("site").alias("site"))
+    urls = ranged.unionByName(linked).groupBy("URL").agg(F.min("site").alias("site"))
     conform(urls, URLS, {"site": "site"}).select("URL", "site", "error").write.mode("overwrite").parquet(urls_path)
     return True
 

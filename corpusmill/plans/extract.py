@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.functions import html_udfs as hu
-from corpusmill.functions.timeparse import parse_time_by_pattern
+from corpusmill.functions.timeparse import parse_time
 from corpusmill.operators import extract as ex
 from corpusmill.plans import runs
 from corpusmill.session import fresh_dir
@@ -81,12 +81,12 @@ def parse_publish_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every extracted article item's publish-time text and its parsed value
     under its site's pattern (null when the text is missing or impossible)."""
     payloads, sites = _payloads(spark, tables_dir), _sites(spark, tables_dir)
-    parsed = ex.parse_articles(ex.with_site(ex.current_payloads(payloads), sites))
+    parsed = ex.parse_articles(ex.with_site(ex.current_payloads(ex.of_sites(payloads, sites, ex.ARTICLE_EXTRACTORS)), sites))
     rows = (parsed.filter(F.col("_reason").isNull())
             .select("URL", "site", "time_pattern", F.explode("_items").alias("it")))
     return rows.select("URL", F.col("it.item_index").alias("item_index"), "site",
                        F.col("it.time_str").alias("time_text"),
-                       parse_time_by_pattern(F.col("it.time_str"), "time_pattern", ex.time_patterns(sites)).alias("time"))
+                       parse_time(F.col("it.time_str"), F.col("time_pattern")).alias("time"))
 
 
 def explode_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,9 +119,7 @@ def drop_empty_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     sites = _sites(spark, tables_dir).filter(F.col("extractor").isin(list(ex.MIN_KEYS)))
     mins = F.create_map(*[x for k, v in ex.MIN_KEYS.items() for x in (F.lit(k), F.lit(v))])
     p = ex.with_site(_payloads(spark, tables_dir).filter(F.col("error").isNull() | (F.col("error") == "")), sites)
-    s = p.withColumn("_s", F.when(F.is_valid_utf8(F.col("content").cast("string")), F.col("content").cast("string")))
-    obj = F.try_variant_get(ex.json_value(F.col("_s")), "$", "map<string,variant>")
-    n = s.withColumn("n_keys", F.size(F.map_keys(obj)).cast("int")).filter(obj.isNotNull())
+    n = ex.json_payloads(p).filter(F.col("_obj").isNotNull()).withColumnRenamed("_nkeys", "n_keys")
     return (n.filter(F.col("n_keys") >= F.element_at(mins, F.col("extractor")))
             .select("URL", "batch_id", "fetched_at", "n_keys"))
 
@@ -143,8 +141,6 @@ def pairs_from_text_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pairs(spark, tables_dir, ("pairs_text",)).select(*PAIR_OUT)
 
 
-
-
 # Stage-writing runs ----------------------------------------------------------
 
 def extract_articles_to(spark: SparkSession, tables_dir: str, out_dir: str, **options) -> runs.RunReport:

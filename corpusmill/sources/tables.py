@@ -91,6 +91,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Path and bytes of each data file in a written table, in order of their names."""
+    fs, p = _fs(spark, path)
+    found = [(st.getPath().toString(), st.getLen()) for st in fs.listStatus(p)]
+    return sorted((f, n) for f, n in found if not f.rsplit("/", 1)[-1].startswith(("_", ".")))
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.getFileStatus(p).isDirectory())

@@ -1,8 +1,11 @@
 import os
+import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpusmill.operators import discover as dv
+from corpusmill.operators.fetch import RetryPolicy
 from corpusmill.plans import discover as D
 from tests.compare import assert_same
 
@@ -58,3 +61,38 @@ def test_discover_skips_existing_output(spark, tables, tmp_path):
     out = str(tmp_path / "run")
     assert D.discover_to(spark, tables, out) is True
     assert D.discover_to(spark, tables, out) is False
+
+
+def test_each_seed_has_its_own_separator(spark):
+    seeds = spark.createDataFrame([(i, f"https://h.example/a.{i}x{i}.3", f".{i}x{i}.", 5) for i in range(101)],
+                                  "seed_id bigint, seed_url string, sep string, id_limit bigint")
+    got = {r.URL for r in dv.expand_id_ranges(seeds, F.col("sep"), keep=("sep",)).collect()}
+    assert got == {f"https://h.example/a.{i}x{i}.{n}" for i in range(101) for n in (4, 5)}
+
+
+class CountedLinks:
+    """A made-up link graph with a cycle; leaves a file for each call."""
+
+    graph = {"s": (["a", "b"], []), "t": (["b"], ["t1"]), "a": (["s", "c"], ["a1"]), "b": (["c"], ["b1", "a1"]), "c": ([], ["c1"])}
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, url):
+        open(f"{self.folder}/{url}-{uuid.uuid4().hex}", "w").close()
+        return self.graph[url]
+
+
+def test_live_crawl_asks_for_each_page_once(spark, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    seeds = spark.createDataFrame([("one", "s"), ("two", "t"), ("two", "gone")], "label string, URL string")
+    once = RetryPolicy(max_attempts=1)
+    dv.crawl_live(spark, seeds, CountedLinks(str(calls)), str(tmp_path / "state"), once, max_depth=1)
+    nodes, emitted = dv.crawl_live(spark, seeds, CountedLinks(str(calls)), str(tmp_path / "state"), once)
+    assert sorted((r.label, r.URL, r.level, r.ok) for r in nodes.collect()) == [
+        ("one", "a", 1, True), ("one", "b", 1, True), ("one", "c", 2, True), ("one", "s", 0, True),
+        ("two", "b", 1, True), ("two", "c", 2, True), ("two", "gone", 0, False), ("two", "t", 0, True)]
+    assert sorted((r.label, r.URL, r.depth) for r in emitted.collect()) == [
+        ("one", "a1", 1), ("one", "b1", 1), ("one", "c1", 2), ("two", "a1", 1), ("two", "b1", 1), ("two", "c1", 2), ("two", "t1", 0)]
+    assert sorted(f.name.split("-")[0] for f in calls.iterdir()) == ["a", "b", "c", "gone", "s", "t"]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpusmill.functions import text as tx
-from corpusmill.functions.timeparse import parse_time, strptime_regex
+from corpusmill.functions.timeparse import parse_time
 
 
 def one(spark, expr, value, schema="s string"):
@@ -54,6 +54,13 @@ def test_parse_time_like_strptime(spark, value, pattern, expected):
         assert datetime.strptime(value, pattern) == expected
 
 
-def test_strptime_regex_rejects_unknown_directive():
-    with pytest.raises(ValueError):
-        strptime_regex("%Y-%j")
+def test_each_row_has_its_own_time_pattern(spark):
+    # More patterns than any plan could hold as branches; some with characters that a regex would interpret.
+    rows = [(f"2024-03-{i % 28 + 1:02d} [{i}] 50%", f"%Y-%m-%d [{i}] 50%%", i % 28 + 1) for i in range(1001)]
+    df = spark.createDataFrame([*rows, ("2024-03-01", None, None)], "s string, p string, day int")
+    assert df.filter(~F.day(parse_time("s", F.col("p"))).eqNullSafe(F.col("day"))).count() == 0
+
+
+def test_unknown_time_directive_is_an_error(spark):
+    with pytest.raises(Exception, match="unsupported time pattern"):
+        one(spark, parse_time(F.col("s"), F.col("s")), "%Y-%j")
