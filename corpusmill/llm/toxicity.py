@@ -72,7 +72,7 @@ def _predict(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return _sigmoid(x @ w[:-1] + w[-1])
 
 
-def train(docs: DataFrame, labels: DataFrame, categories: list[str], per_pattern: int = 1000, per_category: int = 60,
+def train(docs: DataFrame, labels: DataFrame, categories: list[str], per_pattern: int = 1000, per_category: int = 100,
           id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Learn the boolean label columns ``categories``, in this order.
 
@@ -88,7 +88,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], per_pattern
     y = np.array([[c == "1" for c in p] for _, p in rows], bool).reshape(len(rows), len(categories))
     taken = Counter(p for _, p in rows)
     weight = np.array([counts[p] / taken[p] for _, p in rows])
-    weight = weight / weight.mean() if len(rows) else weight
+    weight = weight / weight.min() if len(rows) else weight
     names = sorted({f for c in range(len(categories)) for f in _telling(found, y[:, c], per_category)})
     features = {f: i for i, f in enumerate(names)}
     x = np.zeros((len(rows), len(names)))
