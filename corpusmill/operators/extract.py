@@ -63,6 +63,15 @@ def _decoded(df: DataFrame) -> DataFrame:
               .withColumn("_s", F.when(F.col("_valid"), s)))
 
 
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is computed once for each row.
+
+    Spark moves a filter on a column before the step that makes it, and repeats
+    the work there. It doesn't move filters before an explode.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def json_value(text: Column) -> Column:
     """The text's JSON value, null unless the text is exactly one.
 
@@ -72,8 +81,10 @@ def json_value(text: Column) -> Column:
     """
     check = F.xxhash64(text)
     both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), check.cast("string"), F.lit("]")))
-    whole = (F.size(F.try_variant_get(both, "$", "array<variant>")) == 2) & (F.try_variant_get(both, "$[1]", "bigint") == check)
-    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+    items = F.array(F.try_variant_get(both, "$", "array<variant>"))
+    # A list of one item binds the parsed list to a name, so that the text is parsed once.
+    return F.transform(items, lambda two: F.when(
+        (F.size(two) == 2) & (F.try_variant_get(F.get(two, F.lit(1)), "$", "bigint") == check), F.get(two, F.lit(0))))[0]
 
 
 def json_payloads(df: DataFrame) -> DataFrame:
@@ -83,7 +94,7 @@ def json_payloads(df: DataFrame) -> DataFrame:
     session setting, which this turns on.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    d = _decoded(df).withColumn("_v", json_value(F.col("_s")))
+    d = _once(_decoded(df), "_v", json_value(F.col("_s")))
     return (d.withColumn("_obj", F.try_variant_get("_v", "$", "map<string,variant>"))
              .withColumn("_nkeys", F.size(F.map_keys("_obj"))))
 
@@ -145,7 +156,7 @@ def _json_listings(df: DataFrame) -> DataFrame:
 
 
 def _html_articles(df: DataFrame, selectors: dict | None = None) -> DataFrame:
-    d = _decoded(df).withColumn("_page", hu.article_page(F.col("_s"), **(selectors or {})))
+    d = _once(_decoded(df), "_page", hu.article_page(F.col("_s"), **(selectors or {})))
     reason = F.when(~F.col("_valid"), "bad_encoding").when(~F.col("_page.has_body"), "no_body")
     item = _item(0, F.coalesce(F.col("_page.title"), F.lit("Unknown Title")), F.lit(None), F.col("_page.body"),
                  F.lit(None), tx.strip_ws(F.col("_page.date_text")))
@@ -167,7 +178,7 @@ def _by_name(extractors, custom: dict | None) -> dict:
 
 def _custom(df: DataFrame, find, items_type: str) -> DataFrame:
     found = find("URL", "content", "format", "site")
-    return (df.withColumn("_found", found).withColumn("_reason", F.col("_found.reason"))
+    return (_once(df, "_found", found).withColumn("_reason", F.col("_found.reason"))
             .withColumn("_items", F.coalesce("_found.items", F.array()).cast(items_type)))
 
 
@@ -197,8 +208,12 @@ def parse_articles(current_with_site: DataFrame, extractors=ARTICLE_EXTRACTORS,
 
 def _one_pass(parsed: DataFrame, item_type: str) -> DataFrame:
     """Explode the parsed payloads once into item rows and reject rows: a
-    payload with a reason yields one row with null item fields."""
+    payload with a reason yields one row with null item fields, or none if the
+    last run rejected it for the same reason."""
     reject_item = F.array(F.lit(None).cast(item_type[len("array<"):-1]))
+    if "last_error" in parsed.columns:
+        # Not a filter: Spark would move it before the parsing and parse twice.
+        reject_item = F.when(~F.col("_reason").eqNullSafe(F.col("last_error")), reject_item)
     return parsed.select(
         "URL", "batch_id", "fetched_at", "site", "content", "format", "_reason", *(
             ["time_pattern"] if "time_pattern" in parsed.columns else []),
@@ -268,7 +283,7 @@ def _pairs_json(df: DataFrame, src: str, tgt: str) -> DataFrame:
 
 
 def _pairs_html(df: DataFrame, src: str, tgt: str) -> DataFrame:
-    d = _decoded(df).withColumn("_rows", hu.translation_table(F.col("_s")))
+    d = _once(_decoded(df), "_rows", hu.translation_table(F.col("_s")))
     reason = F.when(~F.col("_valid"), "bad_encoding")
     items = F.transform("_rows", lambda r, i: _pair(i, r["source_text"], r["target_text"], F.lit(None), F.lit(None)))
     return d.withColumn("_reason", reason).withColumn("_items", F.when(reason.isNull(), items).otherwise(_no_pairs()))
