@@ -4,10 +4,15 @@ A zstandard dictionary is trained on good labelled texts and another on bad ones
 A text that the good dictionary shortens more than the bad one reads like the
 good examples. The difference in compressed size per byte of text, put through a
 logistic curve fitted on further labelled texts, is the score.
+
+A text's own earlier words soon help more than a dictionary does. So texts are
+compressed in short blocks that each start from the dictionary alone, and every
+part of a long text counts as much as its start.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +24,8 @@ from pyspark.sql import functions as F
 from corpusmill.llm import labelled
 
 DICTIONARY_BYTES, LEVEL = 112 * 1024, 3
+#: Most bytes of text that are compressed together.
+BLOCK_BYTES = 4096
 
 
 class QualityModel(NamedTuple):
@@ -36,7 +43,10 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 def _advantage(text: bytes, good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor) -> float:
     """Bytes that the good dictionary saves over the bad one, per byte of text."""
-    return (len(bad.compress(text)) - len(good.compress(text))) / len(text) if text else 0.0
+    blocks = -(-len(text) // BLOCK_BYTES)
+    cuts = [len(text) * i // blocks for i in range(blocks + 1)] if blocks else []
+    saved = sum(len(bad.compress(text[a:b])) - len(good.compress(text[a:b])) for a, b in pairwise(cuts))
+    return saved / len(text) if text else 0.0
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:

@@ -47,6 +47,16 @@ def test_quality_of_odd_texts(spark):
         quality.train(docs, labels.where("quality = 1"))
 
 
+def test_quality_of_very_long_texts_depends_on_all_parts(spark):
+    good, bad = (invented(letters, 120, seed) for seed, letters in enumerate(("abcdefgh", "stuvwxyz")))
+    docs = documents(spark, good[:60] + bad[:60])
+    model = quality.train(docs, docs.select("doc_id", (F.col("doc_id") < 60).cast("int").alias("quality")))
+    long_good, long_bad = (" ".join(texts[60:] * 300) for texts in (good, bad))
+    texts = [good[60], bad[60], long_good, long_bad, good[60] + long_bad, bad[60] + long_good]
+    scores = [r.score for r in quality.score(documents(spark, texts), model).orderBy("doc_id").collect()]
+    assert [s >= 0.5 for s in scores] == [True, False, True, False, False, True]
+
+
 def test_languages_of_held_out_documents(spark, held):
     docs = spark.read.parquet(os.path.join(held, "documents.parquet")).select("doc_id", "lang")
     rows = jobs.identify_languages(spark, held).where("held_out").join(docs, "doc_id").collect()
