@@ -20,8 +20,6 @@ from corpusmill.sources.tables import read_table
 MIX_WEIGHTS = [5, 2, 1]
 #: Documents that score lower are rejected.
 LEAST_QUALITY = 0.3
-#: A language gets its own toxicity category from this many toxic labelled documents on.
-LEAST_TOXIC = 20
 
 
 def tokenizer_file(name: str) -> str:
@@ -93,15 +91,16 @@ def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predict_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's toxicity: first by language, then overall.
 
-    Toxic words differ by language, so toxicity in each language is a category of
-    its own. The last category, toxicity in any language, builds on them.
+    Toxic words differ by language, so toxicity is a category of its own in each
+    language that has a toxic label, however few. The last category, toxicity in
+    any language, builds on them.
     """
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text", "lang"])
     labels = read_table(spark, tables_dir, "labels", ["doc_id", "toxic"]).where("toxic is not null")
     marked = docs.select("doc_id", "lang").join(labels, "doc_id")
-    common = (marked.where("toxic = 1 and lang is not null").groupBy("lang").count()
-              .where(F.col("count") >= LEAST_TOXIC).orderBy(F.desc("count"), "lang").collect())
-    names = {f"toxic_{r.lang}": (F.col("toxic") == 1) & F.col("lang").eqNullSafe(r.lang) for r in common}
+    found = (marked.where("toxic = 1 and lang is not null").groupBy("lang").count()
+             .orderBy(F.desc("count"), "lang").collect())
+    names = {f"toxic_{r.lang}": (F.col("toxic") == 1) & F.col("lang").eqNullSafe(r.lang) for r in found}
     names["toxic"] = F.col("toxic") == 1
     model = toxicity.train(docs, marked.select("doc_id", *[c.alias(n) for n, c in names.items()]), list(names))
     scores = toxicity.predict(docs.select("doc_id", "text"), model)

@@ -88,6 +88,14 @@ def test_toxicity_of_held_out_documents(spark, held):
     assert sum(r.toxicity[0] >= 0.5 for r in clean) <= 0.02 * len(clean)
 
 
+def test_every_language_with_toxic_labels_has_a_category(spark, tables_mid):
+    labels = spark.read.parquet(os.path.join(tables_mid, "labels.parquet")).where("toxic = 1")
+    docs = spark.read.parquet(os.path.join(tables_mid, "documents.parquet"))
+    languages = {r.lang for r in docs.join(labels, "doc_id").select("lang").distinct().collect()}
+    got = jobs.predict_toxicity(spark, tables_mid).first().categories
+    assert len(languages) > 1 and set(got) == {"toxic", *(f"toxic_{lang}" for lang in languages)}
+
+
 def test_later_categories_use_earlier_ones(spark):
     # Made-up insults: either of two words is rude, and rude texts are toxic.
     texts = [t + w for w in ("", " zorgle", " blimph") for t in invented("abcde", 40, len(w))]
