@@ -2,13 +2,15 @@
 
 Documents are ordered by a hash of their text, so that equal texts lie together.
 Quantiles of a sample weighted by size cut this order into ranges, and ranges
-with too many rows are divided further. Exact byte sums per piece then place
+with too many rows are divided further. A text with too many copies for one task
+gets a range of its own, divided by id. Exact byte sums per piece then place
 every document, so the shards' balance does not depend on the sample.
 """
 
 from __future__ import annotations
 
 from itertools import accumulate
+from math import inf, nextafter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +38,34 @@ def _splitters(rows: DataFrame, total: int, ranges: int) -> list[float]:
             .agg(F.expr(f"percentile(key, array({steps}), drawn)")).first()[0]) or []
 
 
+def _in_ranges(rows: DataFrame, cuts: list[float]) -> tuple[DataFrame, list[int], list[int]]:
+    """Add each row's ``range`` between the sorted cuts; also gives the bytes and the rows of every range."""
+    rows = rows.withColumn("range", F.size(F.filter(_array(cuts, "double"), lambda c: c < F.col("key"))))
+    held = {r["range"]: r for r in rows.groupBy("range").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()}
+    sizes, counts = ([held[i][c] if i in held else 0 for i in range(len(cuts) + 1)] for c in ("size", "rows"))
+    return rows, sizes, counts
+
+
+def _in_pieces(rows: DataFrame, cuts: list[float]) -> tuple[DataFrame, list[int], list[int], list[int]]:
+    """Add each row's ``range`` and ``piece``, the rows that one task puts in order.
+
+    Also gives the bytes and the rows of every range, and the ranges that hold
+    nothing but one very frequent text.
+    """
+    ranged, sizes, counts = _in_ranges(rows, cuts)
+    crowded, frequent = [i for i, n in enumerate(counts) if n > PIECE_ROWS], []
+    if crowded:
+        frequent = [r["key"] for r in ranged.where(F.col("range").isin(crowded)).groupBy("key").agg(F.count("*").alias("rows"))
+                    .where(F.col("rows") > PIECE_ROWS).collect()]
+    if frequent:
+        cuts = sorted({*cuts, *frequent, *(nextafter(k, -inf) for k in frequent)})
+        ranged, sizes, counts = _in_ranges(rows, cuts)
+    alone = [cuts.index(k) for k in frequent]
+    pieces = F.element_at(_array([-(-n // PIECE_ROWS) or 1 for n in counts], "bigint"), F.col("range") + 1)
+    spread = F.when(F.col("range").isin(alone), F.xxhash64("id")).otherwise(F.xxhash64("key"))
+    return ranged.withColumn("piece", F.pmod(spread, pieces)), sizes, counts, alone
+
+
 def balanced_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Give every document a shard and a slot in it.
 
@@ -51,16 +81,7 @@ def balanced_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", t
         F.col(id_col).alias("id"), (F.octet_length(text) + OVERHEAD).cast("bigint").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), fraction(text).alias("key")), "shard-rows")
     total = rows.agg(F.sum("size")).first()[0] or 1
-    cuts = _splitters(rows, total, shards * RANGES)
-    # A key that several quantiles hit is one very frequent text.
-    frequent = sorted({a for a, b in zip(cuts, cuts[1:]) if a == b})
-    cuts = sorted(set(cuts))
-    rows = rows.withColumn("range", F.size(F.filter(_array(cuts, "double"), lambda c: c < F.col("key"))))
-    held = {r["range"]: r for r in rows.groupBy("range").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()}
-    sizes, counts = ([held[i][c] if i in held else 0 for i in range(len(cuts) + 1)] for c in ("size", "rows"))
-    pieces = F.element_at(_array([-(-n // PIECE_ROWS) or 1 for n in counts], "bigint"), F.col("range") + 1)
-    spread = F.when(F.col("key").isin(frequent), F.xxhash64("id")).otherwise(F.xxhash64("key"))
-    rows = rows.withColumn("piece", F.pmod(spread, pieces))
+    rows, sizes, counts, alone = _in_pieces(rows, sorted(set(_splitters(rows, total, shards * RANGES))))
 
     def offset(values: list[int]):
         return F.element_at(_array([0, *accumulate(values)], "bigint"), F.col("range") + 1)
@@ -78,8 +99,12 @@ def balanced_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", t
               .withColumn("group_end", F.max("end").over(equal))
               .join(before, ["range", "piece"]))
     # A document belongs where its middle lies, or that of its group of equal texts.
-    middle = F.when(F.col("group_bytes") <= F.lit(WHOLE_GROUP * total / shards), 2 * F.col("group_end") - F.col("group_bytes")) \
-        .otherwise(2 * F.col("end") - F.col("size")) + 2 * F.col("bytes_before")
+    # A text that has its range alone is one group over all pieces.
+    whole, range_bytes = F.col("range").isin(alone), F.element_at(_array(sizes, "bigint"), F.col("range") + 1)
+    group_bytes = F.when(whole, range_bytes).otherwise(F.col("group_bytes"))
+    group_end = F.when(whole, offset(sizes) + range_bytes).otherwise(F.col("group_end") + F.col("bytes_before"))
+    middle = F.when(group_bytes <= F.lit(WHOLE_GROUP * total / shards), 2 * group_end - group_bytes) \
+        .otherwise(2 * (F.col("end") + F.col("bytes_before")) - F.col("size"))
     shard = F.least(F.floor(middle / F.lit(2 * total) * shards), F.lit(shards - 1)).cast("int")
     placed = stored(placed.select("id", "size", "text_crc32", shard.alias("shard"),
                                   (F.col("position") + F.col("rows_before")).alias("position")), "shard-places")

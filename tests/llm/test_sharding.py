@@ -34,6 +34,26 @@ def test_small_groups_of_equal_texts_share_a_shard(spark):
     assert all(len(s) == 1 for s in shards.values())
 
 
+def test_copies_of_a_frequent_short_text_are_spread_but_share_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "PIECE_ROWS", 100)
+    pieces, in_pieces = [], sharding._in_pieces
+
+    def seen(rows, cuts):
+        got = in_pieces(rows, cuts)
+        pieces.extend(got[0].groupBy("range", "piece").count().collect())
+        return got
+
+    monkeypatch.setattr(sharding, "_in_pieces", seen)
+    texts = [f"{i} " * 400 for i in range(3000)] + [""] * 600
+    got = balanced_shards(documents(spark, texts), shards=5).collect()
+    assert sum(r["count"] for r in pieces) == len(got) == len(texts)
+    assert max(r["count"] for r in pieces) <= 200
+    assert len({r.shard for r in got if r["size"] == sharding.OVERHEAD}) == 1
+    for shard in range(5):
+        slots = sorted(r.slot for r in got if r.shard == shard)
+        assert slots and slots == list(range(len(slots)))
+
+
 def test_odd_tables(spark):
     assert balanced_shards(documents(spark, ["a"]).where("false")).count() == 0
     got = balanced_shards(documents(spark, ["a", "a", None], ids=[None, None, 3])).collect()
