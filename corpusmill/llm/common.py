@@ -22,6 +22,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """Store ``docs`` with a number for each row: columns ``doc``, the whole row, and ``row``.
+
+    The stored number tells rows apart that share an id or have none.
+    """
+    return stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                              F.monotonically_increasing_id().alias("row")), name)
+
+
 def fraction(*cols: Column) -> Column:
     """A repeatable pseudo-random number in [0, 1) from the given values."""
     return F.shiftrightunsigned(F.xxhash64(*cols), 11) / F.lit(float(2**53))

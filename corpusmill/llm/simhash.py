@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.llm.common import stored
+from corpusmill.llm.common import numbered, stored
 from corpusmill.llm.components import components
 
 SEED = 42
@@ -146,6 +146,22 @@ def _links(prints: DataFrame, most: int) -> DataFrame:
     return nodes.groupBy("turn", "node", "side", "more", "mask").applyInArrow(join, "a bigint, b bigint")
 
 
+def _simhash(shingle: int):
+    """A column function from text to fingerprint; null counts as empty."""
+
+    @F.arrow_udf("bigint")
+    def simhash(texts: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(t.as_py() or "", shingle) for t in texts], np.uint64).view(np.int64))
+
+    return simhash
+
+
+def _rooted(prints: DataFrame, most: int) -> DataFrame:
+    """Add ``root``, the fingerprint that stands for all those linked to ``fp``."""
+    roots = components(_links(prints, most)).withColumnsRenamed({"node": "fp"})
+    return prints.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, most: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose fingerprints differ in at most ``most`` bits, directly or through others.
 
@@ -156,15 +172,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most: int = 2, id_col: st
     one of only null ids has a null ``component_id``. Repeated rows come back
     repeated, and an empty table gives an empty result.
     """
-
-    @F.arrow_udf("bigint")
-    def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array(np.array([fingerprint(t.as_py() or "", shingle) for t in texts], np.uint64).view(np.int64))
-
-    rows = stored(docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col)).alias("fp")), "simhash")
+    rows = stored(docs.select(F.col(id_col).alias("id"), _simhash(shingle)(F.col(text_col)).alias("fp")), "simhash")
     prints = stored(rows.groupBy("fp").agg(F.min("id").alias("id")), "simhash-distinct")
-    roots = components(_links(prints, most)).withColumnsRenamed({"node": "fp"})
-    rooted = prints.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    rooted = _rooted(prints, most)
     groups = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
     named = rooted.join(groups, "root").select("fp", "component_id")
     return rows.join(named, "fp").select(F.col("id").alias(id_col),
@@ -173,7 +183,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most: int = 2, id_col: st
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, most: int = 2, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id names their group; where no id does, all rows of the group stay."""
-    kept = (near_duplicates(docs, shingle, most, id_col, text_col)
-            .where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_id")))
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_id"]), "left_semi")
+    """One row of each group of near-duplicates, with all its columns.
+
+    It is the row with the smallest id, where a null id comes last. Of rows that
+    share this id the first one stays.
+    """
+    rows = numbered(docs, "simhash-rows")
+    id_ = F.col(f"doc.`{id_col}`")
+    first = F.min(F.struct(id_.isNull().alias("unnamed"), id_.alias("id"), "row")).alias("first")
+    prints = stored(rows.withColumn("fp", _simhash(shingle)(F.col(f"doc.`{text_col}`"))).groupBy("fp").agg(first), "simhash-distinct")
+    kept = _rooted(prints, most).groupBy("root").agg(F.min("first").alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")

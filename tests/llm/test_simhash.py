@@ -85,3 +85,11 @@ def test_null_ids_and_empty_tables(spark):
     got = near_duplicates(documents(spark, ["a b c", "a b c", "x y z q", None], ids=[None, 4, None, 2])).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 4), (2, 2), (4, 4)]
     assert near_duplicates(documents(spark, ["a"]).where("false")).count() == 0
+
+
+def test_one_row_stays_of_each_group_whatever_its_ids(spark):
+    texts = ["a b c", "a b c", "x y z q", "x y z q", "k l m", "k l m", "u v w"]
+    docs = documents(spark, texts, ids=[None, None, 4, None, 7, 7, 7])
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [("a b c", None), ("k l m", 7), ("u v w", 7), ("x y z q", 4)]
