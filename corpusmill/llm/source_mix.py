@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusmill.llm.common import WORD, fraction, stored, whole_text
+from corpusmill.llm.common import WORD, fraction, numbered, stored, whole_text
 
 #: Rows of one source that one task puts in order.
 BUCKET_ROWS = 50_000
@@ -73,8 +73,17 @@ def mix_sources(docs: DataFrame, weights: list[int], budget_share: float = 1.5,
     a source of its own. Repeated rows queue one by one. An empty table gives an
     empty result. Equal input and ``seed`` give equal results.
     """
+    return (_copies(docs.withColumn("_row", F.monotonically_increasing_id()), "_row", weights, budget_share, passes, seed,
+                    id_col, text_col, source_col)
+            .select(F.col("id").alias(id_col), "size", "source_size", "target", "copies",
+                    (F.col("size") * F.col("copies")).alias("taken")))
+
+
+def _copies(docs: DataFrame, row_col: str, weights: list[int], budget_share: float, passes: int, seed: int,
+            id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """For each ``row`` of ``docs``: its id, size, source's size and target, and how many ``copies`` the mix takes."""
     sizes = stored(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.monotonically_increasing_id().alias("row"),
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(row_col).alias("row"),
         F.regexp_count(whole_text(text_col), F.lit(WORD)).cast("bigint").alias("size"),
         fraction(F.col(id_col), F.lit(seed)).alias("place")), "mix-sizes")
     targets = stored(source_targets(sizes, weights, budget_share, passes), "mix-targets")
@@ -90,9 +99,7 @@ def mix_sources(docs: DataFrame, weights: list[int], budget_share: float = 1.5,
                     .withColumn("part", F.spark_partition_id()), "mix-order")
     in_mix = _served_within(served, order, _budget(targets, budget_share))
     return (served.groupBy("row").agg(*[F.first(c).alias(c) for c in ("id", "size", "source_size", "target")],
-                                      F.count_if(in_mix).cast("int").alias("copies"))
-            .select(F.col("id").alias(id_col), "size", "source_size", "target", "copies",
-                    (F.col("size") * F.col("copies")).alias("taken")))
+                                      F.count_if(in_mix).cast("int").alias("copies")))
 
 
 def _budget(targets: DataFrame, budget_share: float) -> int:
@@ -120,13 +127,12 @@ def _served_within(served: DataFrame, order: list[str], budget: int):
     return F.struct(*order) <= F.struct(*[F.lit(last[c]).cast(served.schema[c].dataType).alias(c) for c in order])
 
 
-def take_mix(docs: DataFrame, weights: list[int], id_col: str = "doc_id", **options) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as ``mix_sources`` takes it.
-
-    Rows that share an id are taken equally often, as the most taken one of them.
-    """
-    copies = (mix_sources(docs, weights, id_col=id_col, **options).groupBy(F.col(id_col).alias("_id"))
-              .agg(F.max("copies").alias("_copies")).where("_copies > 0"))
-    return (docs.join(copies, docs[id_col].eqNullSafe(copies["_id"]))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[docs[f"`{c}`"] for c in docs.columns]))
+def take_mix(docs: DataFrame, weights: list[int], id_col: str = "doc_id", budget_share: float = 1.5, passes: int = 2,
+             seed: int = 17, text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The mixed corpus: each row of ``docs`` as often as the mix takes it, also where rows share an id or have none."""
+    rows = numbered(docs, "mix-rows")
+    columns = [F.col(f"doc.`{c}`").alias(a) for c, a in ((id_col, "id"), (text_col, "text"), (source_col, "source"))]
+    copies = (_copies(rows.select("row", *columns), "row", weights, budget_share, passes, seed, "id", "text", "source")
+              .where("copies > 0").select("row", "copies"))
+    return (rows.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select("doc.*"))

@@ -63,3 +63,10 @@ def test_empty_and_wordless_tables(spark):
     got = mix_sources(documents(spark, [None, "", " "]), WEIGHTS).collect()
     assert [(r.taken, r.target) for r in got] == [(0, 0.0)] * 3
     assert take_mix(documents(spark, ["a b", "c d"], ids=[None, None]), WEIGHTS).count() >= 2
+
+
+@pytest.mark.parametrize("id_", [None, 5])
+def test_rows_without_an_id_of_their_own_keep_to_the_budget(spark, id_):
+    docs = documents(spark, [f"t{i} w w" for i in range(80)], ["a"] * 40 + ["b"] * 40, ids=[id_] * 80)
+    rows = [r.source for r in take_mix(docs, [3, 1]).collect()]
+    assert (rows.count("a"), rows.count("b")) == (80, 40)
