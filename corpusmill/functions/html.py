@@ -16,6 +16,9 @@ _HTML_WS = re.compile(r"[ \t\n\r\f]+")
 _BREAK = "\x00"
 
 SKIP_TAGS = {"script", "style", "head"}
+#: Elements of a head whose content is no text of the page, and all tags that don't end a head.
+HEAD_HOLDERS = {"title", "noscript", "noframes", "template"}
+HEAD_TAGS = HEAD_HOLDERS | {"html", "head", "base", "basefont", "bgsound", "link", "meta", "script", "style"}
 BLOCK_TAGS = {
     "p", "div", "section", "article", "header", "footer", "main", "aside", "nav", "address",
     "figure", "figcaption", "form", "fieldset", "table", "thead", "tbody", "tfoot", "tr",
@@ -158,21 +161,36 @@ class _ToMarkdown(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.w = MarkdownWriter()
+        self.head = False  # until </head> or <body>, which a page may leave out
+
+    def _end_head(self) -> None:
+        self.w.skip.clear()
+        self.head = False
 
     def handle_starttag(self, tag, attrs):
-        if tag == "body" and "head" in self.w.skip:
-            self.w.skip = [t for t in self.w.skip if t != "head"]
+        in_head = self.w.skip[-1:] == ["head"]
+        if tag == "body" and self.head:
+            self._end_head()
+        elif in_head and tag not in HEAD_TAGS:
+            self.w.skip.pop()
+        elif in_head and tag in HEAD_HOLDERS or self.head and tag == "title":
+            self.w.skip.append(tag)
+        self.head |= tag == "head"
         self.w.start(tag, attrs)
 
     def handle_startendtag(self, tag, attrs):
-        self.w.start(tag, attrs)
+        self.handle_starttag(tag, attrs)
         if tag not in ("br", "hr", "img"):
             self.w.end(tag)
 
     def handle_endtag(self, tag):
+        if tag == "head" and self.head:
+            self._end_head()
         self.w.end(tag)
 
     def handle_data(self, data):
+        if self.w.skip[-1:] == ["head"] and data.strip(" \t\n\r\f\ufeff"):
+            self.w.skip.pop()
         self.w.data(data)
 
 

@@ -1,3 +1,5 @@
+import pytest
+
 from corpusmill.functions.html import html_to_markdown, parse_article_page, table_pairs
 
 
@@ -63,3 +65,15 @@ def test_translation_table():
             "<tr><td>p</td><td></td></tr><tr><td>1</td><td>2</td><td>3</td></tr></table>"
             "<table class='translation-table'><tr><td>later</td><td>table</td></tr></table>")
     assert table_pairs(html) == [("a b c", "x"), ("p", "")]
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<head><title>t</title><p>text", "text"),
+    ("<head><title>t</title><meta name=a><h1>Top</h1><div>text</div>", "# Top\n\ntext"),
+    ("<head><title>t</title>\n text<br>more", "text\nmore"),
+    ("<head><noscript><img src=a></noscript><title>t</title></head><p>text", "text"),
+    ("<head><div>a</div><title>t</title></head><body>text", "a\n\ntext"),
+    ("<head><style>p {}</style><link href=a /><body>text", "text"),
+])
+def test_head_ends_where_the_text_begins(page, text):
+    assert html_to_markdown(page) == text
