@@ -9,9 +9,10 @@ of the documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpusmill.llm import byte_bpe, exact_dedup, jobs, quality, simhash, source_mix
-from corpusmill.llm.common import stored
+from corpusmill.llm.common import stored, whole_text
 from corpusmill.sources.tables import read_table
 
 
@@ -37,8 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the token ids of every text."""
-    return byte_bpe.encode_documents(docs, jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken")).drop("decoded")
+    """Add the token ids of every text, and whether they decode to exactly this text."""
+    encoded = byte_bpe.encode_documents(docs, jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return encoded.withColumn("decodes", F.col("decoded") == whole_text("text").cast("binary")).drop("decoded")
 
 
 STAGES = [

@@ -18,8 +18,9 @@ def test_every_stage_takes_effect(spark, tables_mid):
             assert docs.select("text").distinct().count() == counts[-1]
     assert counts[0] > counts[1] > counts[2] > counts[3] and counts[4] > 0
     final = corpus_pipeline.run(spark, tables_mid)
-    assert final.columns == [*columns, "ids"]
+    assert final.columns == [*columns, "ids", "decodes"]
     assert 0 < final.count() <= counts[-1] and final.where(F.octet_length("ids") == 0).count() == 0
+    assert final.where("decodes").count() == final.count()
 
 
 def test_stages_accept_odd_and_empty_tables(spark, tables_mid):
