@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusmill.llm import (
-    byte_bpe, exact_dedup, language_id, quality, sharding, simhash, source_mix, token_files, toxicity, vector_search,
+    byte_bpe, clustering, decontamination, exact_dedup, fill_middle, language_id, quality, sharding, simhash, source_mix,
+    token_files, toxicity, vector_search,
 )
 from corpusmill.sources.tables import read_table
 
@@ -115,3 +116,29 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.train(docs.where(remainder(4) != 2))
     return language_id.identify(docs.select("doc_id", "text"), model).select(
         "doc_id", (remainder(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def rearrange_for_infilling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's cut into prefix, middle and suffix, with digests of the rearranged and the restored text."""
+    cut = fill_middle.fill_in_middle(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+    return (cut.withColumn("restored_sha256", F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256))
+            .withColumn("output", F.sha2("output", 256)).withColumnRenamed("output", "output_sha256"))
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's cluster of 40, its distance to the centroid, and how tight its cluster and all clusters are."""
+    vectors, centroids = clustering.cluster_vectors(read_table(spark, tables_dir, "embeddings", ["vec_id", "embedding"]))
+    total = F.sum("inertia").over(Window.partitionBy())  # one row per cluster
+    tightness = centroids.select("cluster", F.col("inertia").alias("cluster_inertia"), total.alias("inertia"),
+                                 F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+    return vectors.join(F.broadcast(tightness), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document repeat ten words in a row of a benchmark item, and which items."""
+    found = decontamination.contaminated_documents(
+        read_table(spark, tables_dir, "documents", ["doc_id", "text"]),
+        read_table(spark, tables_dir, "benchmark", ["item_id", "text"]))
+    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2("items", 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
