@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 
 from corpusmill.llm.common import stored, whole_text
 
-#: A word of a text in which A to Z are small: digits, letters and all that isn't ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What lies between words in a text in which A to Z are small. Digits, letters and all that isn't ASCII make words.
+BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Words of a shingle, and windows that are sent to all tasks at once.
 SHINGLE, BLOCK = 5, 200_000
 
 
 def words_of(text_col: str) -> Column:
     """The words of a text, with A to Z made small; none for null."""
-    return F.regexp_extract_all(F.translate(whole_text(text_col), ascii_uppercase, ascii_lowercase), F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(F.translate(whole_text(text_col), ascii_uppercase, ascii_lowercase), BETWEEN), "")
 
 
 def _shingles(words: str, length: int) -> Column:
