@@ -34,6 +34,7 @@ def source_targets(sizes: DataFrame, weights: list[int], budget_share: float, pa
     by_need = Window.orderBy("full_at", F.col("source").asc_nulls_last())
     before = by_need.rowsBetween(Window.unboundedPreceding, -1)
     rest = by_need.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    place = F.struct("full_at", F.col("source").isNull().alias("last"), "source", "level")  # sorts like by_need
     level = ((F.sum("source_size").over(every) * F.lit(budget_share)
               - F.coalesce(F.sum("most").over(before), F.lit(0))) / F.sum("weight").over(rest))
     return (totals.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), turn.cast("int")))
@@ -41,7 +42,7 @@ def source_targets(sizes: DataFrame, weights: list[int], budget_share: float, pa
             .withColumn("full_at", F.col("most") / F.col("weight"))
             .withColumn("level", level)
             # The first source that is not used up sets the level that all later ones reach.
-            .withColumn("reached", F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level")))
+            .withColumn("reached", F.min(F.when(F.col("level") <= F.col("full_at"), place))
                         .over(every)["level"])
             .withColumn("target", F.least(F.col("most").cast("double"), F.coalesce("reached", "full_at") * F.col("weight")))
             .select("source", "source_size", "source_rows", "weight", "target"))

@@ -70,3 +70,12 @@ def test_rows_without_an_id_of_their_own_keep_to_the_budget(spark, id_):
     docs = documents(spark, [f"t{i} w w" for i in range(80)], ["a"] * 40 + ["b"] * 40, ids=[id_] * 80)
     rows = [r.source for r in take_mix(docs, [3, 1]).collect()]
     assert (rows.count("a"), rows.count("b")) == (80, 40)
+
+
+def test_sources_that_are_used_up_together_get_their_whole_target(spark):
+    sizes = {"a": 1000, "b": 500, "c": 250, "d": 1000}  # b and c are full at the same level
+    rows = [(s, 100 if s in "ad" else 50) for s, n in sizes.items() for _ in range(n // (100 if s in "ad" else 50))]
+    docs = documents(spark, ["w " * n for _, n in rows], [s for s, _ in rows])
+    want = expected_targets(sizes)
+    source_of = [s for s, _ in rows]
+    assert all(r.target == pytest.approx(want[source_of[r.doc_id]]) for r in mix_sources(docs, WEIGHTS).collect())
