@@ -74,15 +74,20 @@ class WordEncoder(dict):
         self.model, self.letters = self.tokenizer.model, _Letters(self.tokenizer)
 
     def __missing__(self, word: str) -> bytes:
-        """Most words are letters and perhaps a full stop or comma, which need only the model."""
+        """Most words are letters and perhaps a full stop or comma, which need only the model.
+
+        That holds if every letter is one letter to the tokenizer too: where one leaves a mark
+        behind, the tokenizer joins it with the punctuation.
+        """
         stem = word.rstrip(".,")
         plain = stem.lower() if stem.isascii() else stem
-        if stem and plain != word and stem.isalpha():
+        form = stem.translate(self.letters) if stem.isalpha() and is_normalized("NFC", stem) else "\0"
+        if "\0" in form:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif plain != word:
             ids = self[plain] + self[word[len(stem):]]
-        elif stem.isalpha() and is_normalized("NFC", stem) and "\0" not in (form := stem.translate(self.letters)):
-            ids = array("I", [t.id for t in self.model.tokenize(form)]).tobytes()
         else:
-            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            ids = array("I", [t.id for t in self.model.tokenize(form)]).tobytes()
         self[word] = ids
         return ids
 

@@ -3,19 +3,23 @@ import os
 import numpy as np
 import pytest
 import zstandard
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from corpusmill.llm.token_files import read_documents, read_token_files, write_token_files
+from corpusmill.llm.token_files import WordEncoder, read_documents, read_token_files, write_token_files
 from tests.llm.rows import documents, odd_texts
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+with open(FILE, encoding="utf-8") as f:
+    ENCODER = WordEncoder(f.read())
+LIBRARY = Tokenizer.from_file(FILE)
+LIBRARY.encode_special_tokens = True
 
 
 def ids_of(texts):
-    tokenizer = Tokenizer.from_file(FILE)
-    tokenizer.encode_special_tokens = True
     return [np.array([*e.ids, 2], "<u4").tobytes() for e in
-            tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+            LIBRARY.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +57,15 @@ def test_null_ids_repeats_and_empty_tables(spark):
     got = [(r.doc_id, r.start) for r in read_token_files(spark, files).orderBy("start").collect()]
     assert got == [(None, 0), (1, 2), (5, 3), (5, 5)]
     assert read_token_files(spark, write_token_files(documents(spark, ["a"]).where("false"), FILE)).count() == 0
+
+
+@settings(max_examples=1500, deadline=None)
+@given(st.lists(st.text(st.characters(categories=["L", "M", "N", "P"]), min_size=1, max_size=5), max_size=4), st.sampled_from(["", ".", ",", ".,", "..."]))
+def test_any_letters_before_punctuation_match_the_library(words, end):
+    text = " ".join(w + end for w in words)
+    assert ENCODER.encode(text) + b"\2\0\0\0" == ids_of([text])[0]
+
+
+@pytest.mark.parametrize("word", ["GELDİ.", "GELDİ", "ךּ,", "İ.,", "été.", "é."])
+def test_letters_that_leave_a_mark_behind(word):
+    assert ENCODER.encode(word) + b"\2\0\0\0" == ids_of([word])[0]
