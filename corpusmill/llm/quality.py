@@ -66,12 +66,15 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", per_label:
     """Learn from at most ``per_label`` good (label 1) and as many bad (label 0) documents.
 
     Two of five train the dictionaries and the others fit the curve, weighted to
-    the shares of good and bad among all given labels. Both kinds are needed.
+    the shares of good and bad among all given labels. Both kinds are needed, unless there
+    are no documents, and so none to score.
     """
     counts = dict(labels.where(F.col(label).isin(0, 1)).groupBy(label).count().collect())
     rows = [(t.encode(), int(q)) for t, q in labelled.sample(docs, labels.where(F.col(label).isin(0, 1)), label, per_label,
                                                              id_col=id_col, text_col=text_col)]
     by_label = {q: [t for t, x in rows if x == q] for q in (0, 1)}
+    if docs.isEmpty():
+        return QualityModel(b"", b"", 0.0, 0.0)
     if not all(by_label.values()):
         raise ValueError("the labels must mark both good and bad documents that have a text")
     first = {q: texts[::5] + texts[1::5] for q, texts in by_label.items()}

@@ -45,6 +45,8 @@ def test_quality_of_odd_texts(spark):
     assert quality.score(docs.where("false"), model).count() == 0
     with pytest.raises(ValueError, match="both good and bad"):
         quality.train(docs, labels.where("quality = 1"))
+    nothing = docs.where("false")
+    assert quality.score(nothing, quality.train(nothing, labels)).count() == 0
 
 
 def test_quality_of_very_long_texts_depends_on_all_parts(spark):
