@@ -25,6 +25,24 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 KEPT_WORDS, KEPT_LENGTH = 300_000, 40
 
 
+class Words(dict):
+    """The ids of words, by word. When half of the places are taken, words not asked for since the last time are forgotten."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks, self.older = ranks, {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = array("I", merge_word(word.encode(), self.ranks)).tobytes()
+        if len(word) <= KEPT_LENGTH:
+            if len(self) >= KEPT_WORDS // 2:
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a rank file, each with its rank, which is also its id."""
     with open(path, "rb") as lines:
@@ -75,44 +93,26 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def _encode(text: str, ranks: dict[bytes, int], known: dict[str, bytes], split) -> bytes:
-    """The ids of a whole text. ``known`` keeps the words met so far."""
-    parts = []
-    for word in split(text):
-        ids = known.get(word)
-        if ids is None:
-            ids = array("I", merge_word(word.encode(), ranks)).tobytes()
-            if len(word) <= KEPT_LENGTH:
-                if len(known) >= KEPT_WORDS:
-                    known.clear()
-                known[word] = ids
-        parts.append(ids)
-    return b"".join(parts)
-
-
 def encoder(spark: SparkSession, ranks: dict[bytes, int]):
-    """A column function from text to token ids; null counts as empty."""
+    """A column function from text to a struct of its token ids and the bytes these decode to; null counts as empty."""
     # Workers keep the broadcast value between tasks, and with it the words they have met.
-    shared = spark.sparkContext.broadcast({"ranks": ranks, "known": {}})
+    shared = spark.sparkContext.broadcast({"ranks": ranks})
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("ids binary, decoded binary")
     def encode(texts: pa.Array) -> pa.Array:
         state, split = shared.value, regex.compile(SPLIT).findall
-        return pa.array([_encode(t.as_py() or "", state["ranks"], state["known"], split) for t in texts], pa.binary())
+        if "words" not in state:
+            state["words"], state["tokens"] = Words(state["ranks"]), {rank: token for token, rank in state["ranks"].items()}
+        ids = [b"".join(map(state["words"].__getitem__, split(t.as_py() or ""))) for t in texts]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array([decode(i, state["tokens"]) for i in ids], pa.binary())],
+                                          names=["ids", "decoded"])
 
     return encode.asNondeterministic()  # else Spark may encode once for every use of the column
 
 
-def decoder(spark: SparkSession, ranks: dict[bytes, int]):
-    """A column function from token ids to the bytes they stand for; null stays null."""
-    shared = spark.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
-
-    @F.arrow_udf("binary")
-    def decode(ids: pa.Array) -> pa.Array:
-        token = shared.value.__getitem__
-        return pa.array([None if i.as_py() is None else b"".join(map(token, array("I", i.as_py()))) for i in ids], pa.binary())
-
-    return decode.asNondeterministic()
+def decode(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that token ids stand for."""
+    return b"".join(map(tokens.__getitem__, array("I", ids)))
 
 
 def encode_documents(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame:
@@ -122,5 +122,5 @@ def encode_documents(docs: DataFrame, rank_file: str, text_col: str = "text") ->
     are replaced. A null text is encoded as an empty one, which has no ids.
     """
     spark, ranks = docs.sparkSession, read_ranks(rank_file)
-    return (docs.withColumn("ids", encoder(spark, ranks)(F.col(text_col)))
-            .withColumn("decoded", decoder(spark, ranks)(F.col("ids"))))
+    return (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), encoder(spark, ranks)(F.col(text_col)).alias("code"))
+            .select(*[F.col(f"doc.`{c}`") for c in docs.columns if c not in ("ids", "decoded")], "code.ids", "code.decoded"))
