@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,33 +58,73 @@ def _arrow_schema(schema: T.StructType) -> pa.Schema:
     return to_arrow_schema(schema)
 
 
+def _records(extractor: Callable[[dict], object], payload: dict, columns: pa.Schema) -> pa.RecordBatch:
+    """What ``extractor`` finds in one payload, in the given columns; raises if it doesn't fit them."""
+    found = extractor(payload) or []
+    found = [dict(record) for record in (found if isinstance(found, list) else [found])]
+    return pa.RecordBatch.from_pylist([{n: record.get(n) for n in columns.names} for record in found], schema=columns)
+
+
+def _failed(payload: dict, error: Exception, columns: pa.Schema) -> pa.RecordBatch:
+    row = {"URL": payload.get("URL"), "extract_error": f"{type(error).__name__}: {error}"}
+    return pa.RecordBatch.from_pylist([{n: row.get(n) for n in columns.names}], schema=columns)
+
+
+def _with_error(schema: T.StructType, keep_errors: bool) -> T.StructType:
+    return T.StructType(schema.fields + ([T.StructField("extract_error", T.StringType())] if keep_errors else []))
+
+
 def custom_extract(payloads: DataFrame, extractor: Callable[[dict], object], schema: T.StructType,
                    keep_errors: bool = False) -> DataFrame:
     """Flat-map each payload row (a dict) through ``extractor`` into zero, one or
     many records of ``schema``. A falsy result emits nothing; an exception
     loses only that payload (with ``keep_errors`` it emits one row holding only
     ``URL`` and ``extract_error``)."""
-    out_schema = T.StructType(schema.fields + ([T.StructField("extract_error", T.StringType())] if keep_errors else []))
+    out_schema = _with_error(schema, keep_errors)
     arrow = _arrow_schema(out_schema)
-    names = [f.name for f in out_schema.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for r in batch.to_pylist():
                 try:
-                    res = extractor(r) or []
-                    found = [dict(rec) for rec in (res if isinstance(res, list) else [res])]
-                    rows.append(pa.RecordBatch.from_pylist([{n: rec.get(n) for n in names} for rec in found], schema=arrow))
+                    rows.append(_records(extractor, r, arrow))
                 except Exception as exc:  # this payload only, also if its result doesn't fit the columns
                     if keep_errors:
-                        error = {"URL": r.get("URL"), "extract_error": f"{type(exc).__name__}: {exc}"}
-                        rows.append(pa.RecordBatch.from_pylist([{n: error.get(n) for n in names}], schema=arrow))
+                        rows.append(_failed(r, exc, arrow))
             yield from pa.Table.from_batches(rows, schema=arrow).combine_chunks().to_batches()
 
     return payloads.mapInArrow(run, out_schema)
 
 
+def register_extractor(spark: SparkSession, name: str, extractor: Callable[[dict], object], schema: T.StructType,
+                       keep_errors: bool = False) -> None:
+    """Make ``extractor`` a table function that SQL queries of this session call by ``name``.
+
+    The function takes the columns that the extractor reads as named arguments::
+
+        SELECT found.* FROM payloads p, LATERAL paragraphs(URL => p.URL, content => p.content) found
+
+    It gives the rows that :func:`custom_extract` gives for the same payloads, and
+    treats falsy results and exceptions alike.
+    """
+    out_schema = _with_error(schema, keep_errors)
+    arrow = _arrow_schema(out_schema)
+
+    class Extractor:
+        def eval(self, **payload):
+            row = {n: bytes(v) if isinstance(v, bytearray) else v for n, v in payload.items()}
+            try:
+                found = _records(extractor, row, arrow)
+            except Exception as exc:
+                if not keep_errors:
+                    return
+                found = _failed(row, exc, arrow)
+            yield from zip(*(c.to_pylist() for c in found.columns))
+
+    spark.udtf.register(name, F.udtf(Extractor, returnType=out_schema))
+
+
 PAIR_FIELDS = T.StructType([
     T.StructField("source_text", T.StringType()),
     T.StructField("target_text", T.StringType()),
