@@ -119,6 +119,67 @@ def crawl(spark: SparkSession, seeds: DataFrame, follow: DataFrame | Callable[[D
     return read_levels(k)
 
 
+def _kept(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, made and written first unless an earlier run has finished it."""
+    if not is_committed(spark, path):
+        make().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _chain_heads(spark: SparkSession, single: DataFrame, state_dir: str) -> DataFrame:
+    """Follow each page's only predecessor back to a page that isn't in ``single``: ``URL, head, hops``.
+
+    Every round doubles how far all pages look back, so a chain of a thousand pages
+    takes ten rounds. Pages that still find no head when they look back over more pages
+    than there are lie on or behind a ring that nothing leads into, and are left out.
+    """
+    most, k = single.count(), 0
+    pointers = _kept(spark, f"{state_dir}/chains/round=0", lambda: single.select(
+        "URL", F.col("parent").alias("head"), F.lit(1).cast("bigint").alias("hops"), F.lit(True).alias("open")))
+    while 2 ** k <= 2 * most and not pointers.where("open").isEmpty():
+        k, now = k + 1, pointers
+        further = now.select(F.col("URL").alias("head"), F.col("head").alias("next"), F.col("hops").alias("more"))
+        pointers = _kept(spark, f"{state_dir}/chains/round={k}", lambda: (
+            now.where("open").join(further, "head", "left")
+            .select("URL", F.coalesce("next", "head").alias("head"), (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops"),
+                    F.col("next").isNotNull().alias("open"))
+            .unionByName(now.where("not open"))))
+    return pointers.where("not open").select("URL", "head", "hops")
+
+
+def recorded_levels(spark: SparkSession, seeds: DataFrame, follow: DataFrame, state_dir: str,
+                    max_depth: int | None = None) -> DataFrame:
+    """How many steps each page is from the nearest seed: ``label, URL, level``, as :func:`crawl` gives it.
+
+    For links that are all known (``follow``: ``src, dst``, distinct). A page that only one
+    page links to is exactly one step behind it. Chains and trees of such pages are
+    folded into the page where they start, for all labels at once, and only the pages
+    left over are searched round by round. Each round is kept under ``state_dir``, and
+    a rerun continues after the last one.
+    """
+    start = seeds.select(F.col("label").cast("string"), "URL", F.lit(0).cast("bigint").alias("level")).distinct()
+    single = _kept(spark, f"{state_dir}/single", lambda: (
+        follow.where("src != dst").groupBy(F.col("dst").alias("URL")).agg(F.count("*").alias("links"), F.min("src").alias("parent"))
+        .where("links = 1").join(start.select("URL"), "URL", "left_anti").select("URL", "parent")))
+    heads = _chain_heads(spark, single, state_dir)
+    steps = _kept(spark, f"{state_dir}/steps", lambda: (
+        follow.join(single.select(F.col("URL").alias("dst")), "dst", "left_anti")
+        .join(heads.withColumnRenamed("URL", "src"), "src", "left")
+        .groupBy(F.coalesce("head", "src").alias("src"), "dst").agg(F.min(F.coalesce("hops", F.lit(0)) + 1).alias("steps"))))
+    within = F.lit(True) if max_depth is None else F.col("level") <= max_depth
+    k, best = 0, _kept(spark, f"{state_dir}/search/round=0", lambda: start.withColumn("new", F.lit(True)))
+    while not best.where("new").isEmpty():
+        k, now = k + 1, best
+        best = _kept(spark, f"{state_dir}/search/round={k}", lambda: (
+            now.where("new").join(steps, F.col("URL") == F.col("src"))
+            .select("label", F.col("dst").alias("URL"), (F.col("level") + F.col("steps")).alias("level"), F.lit(True).alias("new")).where(within)
+            .unionByName(now.withColumn("new", F.lit(False)))
+            .groupBy("label", "URL").agg(F.min(F.struct("level", "new")).alias("least")).select("label", "URL", "least.*")))
+    folded = (heads.join(best.select("label", F.col("URL").alias("head"), "level"), "head")
+              .select("label", "URL", (F.col("level") + F.col("hops")).alias("level")).where(within))
+    return best.select("label", "URL", "level").unionByName(folded)
+
+
 def crawl_live(spark: SparkSession, seeds: DataFrame, link_fn: Callable[[str], tuple[list, list]], state_dir: str,
                policy: RetryPolicy = RetryPolicy(), clock_factory=SystemClock,
                max_depth: int | None = None) -> tuple[DataFrame, DataFrame]:

@@ -42,7 +42,7 @@ def _crawl(spark: SparkSession, tables_dir: str, state_dir: str, label: str | No
     if not is_committed(spark, f"{edges_dir}/follow"):
         follow.write.mode("overwrite").parquet(f"{edges_dir}/follow")
     follow = spark.read.parquet(f"{edges_dir}/follow")
-    nodes = dv.crawl(spark, _link_seeds(spark, tables_dir, label, only_sites), follow, state_dir)
+    nodes = dv.recorded_levels(spark, _link_seeds(spark, tables_dir, label, only_sites), follow, state_dir)
     return dv.crawl_results(nodes, good, emit)
 
 
@@ -62,8 +62,8 @@ def discover_to(spark: SparkSession, tables_dir: str, out_dir: str, only_sites:
     """Write the urls stage table (``URL, site, error``) to ``out_dir/urls``.
 
     Skipped when that output already exists. Id-range seeds are expanded; link
-    seeds are crawled with each level committed under ``out_dir/crawl``, so a
-    rerun after a stop resumes from the last finished level.
+    seeds are crawled with each round committed under ``out_dir/crawl``, so a
+    rerun after a stop resumes from the last finished round.
     """
     urls_path = f"{out_dir}/urls"
     if is_committed(spark, urls_path):
