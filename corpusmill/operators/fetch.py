@@ -21,6 +21,7 @@ written table; run them with speculation off.
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import time
 from collections.abc import Callable, Iterator
@@ -104,19 +105,39 @@ def call_with_retries(call: Callable[[], object], policy: RetryPolicy, rng: rand
     return None, last, max(policy.max_attempts, 1)
 
 
+#: Time slots are longer than a site's delay by this share, the room for a request that starts late.
+LATE = 0.05
+
+
 class _Pacer:
-    """Start-to-start spacing of requests per (host, lane) inside one task."""
+    """Start-to-start spacing of requests per (host, lane) inside one task.
+
+    The lanes of a host run in different tasks that don't know of each other. So time
+    itself tells them apart: it is cut into slots of the host's least delay, and each of
+    ``n`` lanes only starts requests at its own point of a slot, 1/n after the lane before.
+    """
 
     def __init__(self, clock):
         self.clock = clock
         self.next_start: dict[tuple, float] = {}
 
-    def wait_turn(self, key: tuple, delay: float) -> None:
-        now = self.clock.now()
-        start = self.next_start.get(key, now)
-        if start > now:
+    def _now(self) -> float:
+        return (self.clock.wall() - datetime(2000, 1, 1)).total_seconds()
+
+    def wait_turn(self, host: str | None, lane: int, lanes: int, least: float, delay: float) -> None:
+        """Wait until ``lane`` may start its next request, at least ``delay`` after its last one."""
+        slot, now = least * (1 + LATE), self._now()
+        start = max(now, self.next_start.get((host, lane), now))
+        while True:
+            if slot:
+                offset = slot * lane / lanes
+                start = offset + slot * math.ceil((start - offset) / slot - 1e-6)
             self.clock.sleep(start - now)
-        self.next_start[key] = max(start, now) + delay
+            now = self._now()
+            if not slot or now - start <= (slot - least) / lanes:
+                break
+            start = now  # woken too late, which would come too close to the next lane
+        self.next_start[host, lane] = now + delay
 
 
 def _fetch_partition(transport, policy: RetryPolicy, clock_factory, max_batch_bytes: int, max_batch_rows: int):
@@ -145,14 +166,14 @@ def _fetch_partition(transport, policy: RetryPolicy, clock_factory, max_batch_by
                 url = r["URL"]
                 rng = url_rng(url, "fetch")
                 lo, hi = r.get("delay_min_s") or 0.0, r.get("delay_max_s") or 0.0
-                key = (r.get("host"), r.get("lane"))
+                lane, lanes = r.get("lane") or 0, max(r.get("lanes") or 1, 1)
                 attempts = int(r.get("max_attempts") or policy.max_attempts)
                 p = RetryPolicy(attempts, policy.backoff_min, policy.backoff_max, policy.factor, policy.jitter)
                 timeout = float(r.get("timeout_s") or 10.0)
                 started: list[datetime] = []
 
                 def before():
-                    pacer.wait_turn(key, rng.uniform(lo, hi) if hi > lo else lo)
+                    pacer.wait_turn(r.get("host"), lane, lanes, lo, rng.uniform(lo, hi) if hi > lo else lo)
                     started.append(clock.wall())
 
                 result, err, n = call_with_retries(lambda: transport(url, timeout), p, rng, clock, before)

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from corpusmill.operators import fetch as fe
 from corpusmill.operators import stages as st
-from corpusmill.sources.tables import committed_batches, latest_batch_per_url
+from corpusmill.operators.sequence import with_number
+from corpusmill.plans import stages
+from corpusmill.session import fresh_dir
+from corpusmill.sources.tables import committed_batches, latest_batch_per_url, read_table
 
 PAYLOAD_COLUMNS = ["URL", "content", "format", "error", "batch_id", "fetched_at"]
 
@@ -76,3 +79,33 @@ def merged_payloads(spark: SparkSession, payloads: DataFrame, stage_dir: str) ->
         new = spark.read.option("basePath", stage_dir).parquet(*[f"{stage_dir}/batch_id={i}" for i in ids])
         rows = rows.unionByName(new.select(*[F.col(c).cast(rows.schema[c].dataType) for c in PAYLOAD_COLUMNS]))
     return latest_batch_per_url(rows)
+
+
+def fetch_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan the next fetch run: a lane and a start time, in seconds, for every pending URL.
+
+    A site's URLs take its lanes in turn and start delay / lanes apart, so that no lane
+    asks more often than the site's greatest delay allows and no two start together.
+    Sites don't wait for each other; URLs of unknown hosts are left out. The plan is
+    written as a table, which is returned.
+    """
+    out = fresh_dir(spark, "fetch-schedule")
+    sites = read_table(spark, tables_dir, "site_profiles", ["site", "host", "lanes", "delay_max_s"])
+    host = F.lower(F.regexp_extract("URL", "://([^/?#]*)", 1))
+    planned = (stages.pending_urls(spark, tables_dir).withColumn("host", host)
+               .join(sites.withColumn("host", F.lower("host")), "host").drop("host"))
+    (with_number(planned, "site", "URL", f"{out}/sorted")
+     .select("URL", "site", (F.col("number") % F.col("lanes")).cast("int").alias("lane"),
+             (F.col("number") * F.col("delay_max_s") / F.col("lanes")).alias("start_s"))
+     .write.parquet(f"{out}/plan"))
+    return spark.read.parquet(f"{out}/plan")
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------
+
+FETCH_SCHEDULE_SQL = f"""
+WITH pending AS ({stages.PENDING_URLS_SQL}),
+turns AS (
+  SELECT p.URL, s.site, s.lanes, s.delay_max_s, row_number() OVER (PARTITION BY s.site ORDER BY p.URL) - 1 AS k
+  FROM pending p JOIN site_profiles s ON lower(regexp_extract(p.URL, '://([^/?#]*)', 1)) = lower(s.host))
+SELECT URL, site, CAST(k % lanes AS INTEGER) AS lane, k * delay_max_s / lanes AS start_s FROM turns"""

@@ -1,5 +1,7 @@
 """Fetch properties with in-process transports and a clock that never sleeps."""
 
+import random
+import zlib
 from datetime import datetime, timedelta
 
 import pytest
@@ -29,6 +31,11 @@ class FakeClock:
         return datetime(2025, 1, 1) + timedelta(seconds=self.t)
 
 
+def body_of(url):
+    """A made-up response that only fits its own URL."""
+    return b"%08x" % zlib.crc32(url.encode())
+
+
 class FailFirst:
     """Made-up transport: URL .../i fails its first i % 5 attempts."""
 
@@ -40,7 +47,7 @@ class FailFirst:
         self.seen[url] = k + 1
         if k < int(url.rsplit("/", 1)[1]) % 5:
             raise TimeoutError("made-up timeout")
-        return "html", f"Content for {url}".encode()
+        return "html", body_of(url)
 
 
 def _urls(spark, n, host="test.example"):
@@ -53,7 +60,7 @@ def test_same_result_for_any_partitioning(spark, tasks):
                          clock_factory=FakeClock, tasks=tasks)
     rows = {r.URL: (r.content, r.error) for r in out.collect()}
     assert len(rows) == 100
-    assert all(e is None and c == f"Content for {u}".encode() for u, (c, e) in rows.items())
+    assert all(e is None and c == body_of(u) for u, (c, e) in rows.items())
 
 
 def test_exhausted_urls_get_error_rows(spark):
@@ -101,6 +108,37 @@ def test_pacing_spaces_request_starts_per_host_lane(spark):
     assert {lane for host, lane in by_lane if host == "fast.example"} == {0, 1}
 
 
+@pytest.mark.parametrize("least,most,lanes", [(0.5, 0.5, 2), (3.0, 3.0, 4), (1.0, 2.5, 3), (0.0, 2.0, 2)])
+def test_lanes_of_one_host_never_start_close_together(least, most, lanes):
+    rng, starts = random.Random(lanes), []
+    for lane in range(lanes):  # each in a task of its own, with made-up request times and late wake-ups
+        clock = FakeClock()
+        clock.sleep(rng.uniform(0, 5))
+        pacer, own = fe._Pacer(clock), []
+        for _ in range(200):
+            pacer.wait_turn("h", lane, lanes, least, rng.uniform(least, most))
+            own.append(clock.wall())
+            clock.sleep(rng.choice([0, 0.01, 0.3, 7]))
+        assert min((b - a).total_seconds() for a, b in zip(own, own[1:])) >= least - 1e-6
+        starts += own
+    starts.sort()
+    assert min((b - a).total_seconds() for a, b in zip(starts, starts[1:])) >= least / lanes - 1e-6
+
+
+def test_a_late_start_waits_for_the_next_slot():
+    class Sleepy(FakeClock):
+        def sleep(self, seconds):
+            super().sleep(seconds + (0.4 if len(self.slept) == 2 else 0))
+
+    clock = Sleepy()
+    pacer, starts = fe._Pacer(clock), []
+    for _ in range(5):
+        pacer.wait_turn("h", 1, 2, 1.0, 1.0)
+        starts.append((clock.wall() - datetime(2000, 1, 1)).total_seconds())
+    places = [(s - 0.525) % 1.05 for s in starts]
+    assert all(min(p, 1.05 - p) < 0.03 for p in places)
+
+
 def test_fetch_run_commits_batches_and_resumes(spark, tmp_path):
     queue = _urls(spark, 40)
     empty = spark.createDataFrame([], "URL string, content binary, format string, error string, "

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpusmill.plans import extract as X
+from corpusmill.plans import fetch as P
 from corpusmill.plans import fetch_log as L
 from corpusmill.plans import pairs as R
 from corpusmill.plans import stages as S
@@ -24,6 +25,7 @@ CASES = [
     ("dedup_pairs", R.dedup_pairs, R.DEDUP_PAIRS_SQL),
     ("pair_quality_filter", R.pair_quality_filter, R.PAIR_QUALITY_FILTER_SQL),
     ("pair_summary", R.pair_summary, R.PAIR_SUMMARY_SQL),
+    ("fetch_schedule", P.fetch_schedule, P.FETCH_SCHEDULE_SQL),
     ("pairs_by_language", R.pairs_by_language, R.PAIRS_BY_LANGUAGE_SQL),
 ]
 
