@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from corpusmill.functions.text import WS
 from corpusmill.operators import approx as apx
+from corpusmill.operators import history
 from corpusmill.operators import stages as st
 from corpusmill.session import fresh_dir
 from corpusmill.sources.tables import latest_batch_per_url, read_batches, read_table, write_batch, write_table
@@ -65,6 +66,11 @@ def payload_bytes_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.payload_bytes(payloads, read_table(spark, tables_dir, "site_profiles", ["host", "site"]))
 
 
+def payload_content_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per URL, the fetch runs whose stored content differs from that of its run before."""
+    return history.content_changes(read_table(spark, tables_dir, "payloads", ["URL", "content", "error", "batch_id", "fetched_at"]))
+
+
 def approx_distinct_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = read_table(spark, tables_dir, "url_queue", ["site", "URL"])
     return apx.approx_distinct(q, "URL", by="site", name="approx_urls")
@@ -164,3 +170,13 @@ SELECT h.site, p.format, CAST(count(*) AS BIGINT) AS payloads, CAST(count(DISTIN
        CAST(coalesce(sum(octet_length(p.content)), 0) AS BIGINT) AS bytes
 FROM payloads p LEFT JOIN h ON regexp_extract(p.URL, '^https?://([^/:?#]*)', 1) = h.host
 GROUP BY h.site, p.format"""
+
+PAYLOAD_CONTENT_CHANGES_SQL = """
+WITH runs AS (
+  SELECT URL, batch_id, content FROM payloads WHERE content IS NOT NULL AND (error IS NULL OR error = '')
+  QUALIFY row_number() OVER (PARTITION BY URL, batch_id ORDER BY fetched_at DESC, content DESC) = 1),
+steps AS (
+  SELECT URL, batch_id, coalesce(content <> lag(content) OVER (PARTITION BY URL ORDER BY batch_id), false) AS changed FROM runs)
+SELECT URL, count(*) AS runs, CAST(count(*) FILTER (WHERE changed) AS BIGINT) AS changes,
+       coalesce(list(batch_id ORDER BY batch_id) FILTER (WHERE changed), []) AS changed_runs
+FROM steps GROUP BY URL"""

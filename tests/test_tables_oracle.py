@@ -26,6 +26,8 @@ CASES = [
     ("pair_quality_filter", R.pair_quality_filter, R.PAIR_QUALITY_FILTER_SQL),
     ("pair_summary", R.pair_summary, R.PAIR_SUMMARY_SQL),
     ("fetch_schedule", P.fetch_schedule, P.FETCH_SCHEDULE_SQL),
+    ("payload_content_changes", S.payload_content_changes, S.PAYLOAD_CONTENT_CHANGES_SQL),
+    ("word_translations", R.word_translations, R.WORD_TRANSLATIONS_SQL),
     ("pairs_by_language", R.pairs_by_language, R.PAIRS_BY_LANGUAGE_SQL),
 ]
 
