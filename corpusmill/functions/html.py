@@ -367,3 +367,10 @@ def table_pairs(html: str, table_class: str = "translation-table") -> list[tuple
     if not p.done:
         p._close_row()
     return p.pairs
+
+
+def has_table(html: str, table_class: str) -> bool:
+    """Whether a page has a table of the given class."""
+    table = TranslationTable(table_class)
+    table.feed(html)
+    return table.level > 0 or table.done

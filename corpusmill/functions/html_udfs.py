@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpusmill.functions.html import html_to_markdown, parse_article_page, table_pairs
+from corpusmill.functions.html import has_table, html_to_markdown, parse_article_page, table_pairs
 
 MARKDOWN_RESULT = T.StructType([
     T.StructField("markdown", T.StringType()),
@@ -103,3 +103,13 @@ def translation_table(html: Column | str, table_class: str = "translation-table"
         return pd.Series(out, dtype=object)
 
     return parse(F.col(html) if isinstance(html, str) else html)
+
+
+def has_translation_table(html: Column | str, table_class: str = "translation-table") -> Column:
+    """Whether a page has a table of the given class, with pairs or without."""
+
+    @F.pandas_udf("boolean")
+    def look(pages: pd.Series) -> pd.Series:
+        return pages.map(lambda page: page is not None and table_class in page and has_table(page, table_class))
+
+    return look(F.col(html) if isinstance(html, str) else html)

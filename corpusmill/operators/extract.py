@@ -51,10 +51,10 @@ def current_payloads(payloads: DataFrame) -> DataFrame:
     return best.select("URL", "_p.batch_id", "_p.fetched_at", "_p.content", "_p.format")
 
 
-def with_site(df: DataFrame, sites: DataFrame) -> DataFrame:
+def with_site(df: DataFrame, sites: DataFrame, how: str = "inner") -> DataFrame:
     """Attach the site profile selected by the exact host of ``URL``."""
     prof = sites.select("host", "site", "extractor", "time_pattern")
-    return df.withColumn("host", tx.url_host("URL")).join(prof, on="host", how="inner")
+    return df.withColumn("host", tx.url_host("URL")).join(prof, on="host", how=how)
 
 
 def _decoded(df: DataFrame) -> DataFrame:
@@ -317,6 +317,28 @@ def _pairs_text(df: DataFrame, src: str, tgt: str) -> DataFrame:
 _PAIR_BRANCHES = {"pairs_json": _pairs_json, "pairs_html": _pairs_html, "pairs_text": _pairs_text}
 
 
+def by_pair_form(current_with_site: DataFrame) -> DataFrame:
+    """Name the pair extractor of every payload that has a pair form, whatever its site.
+
+    That is text, a JSON object with a ``translations`` list, and HTML with a translation
+    table, with pairs in them or not. Other payloads keep the extractor of their site if it
+    finds articles, and have none otherwise.
+    """
+    d = json_payloads(current_with_site)
+    page = F.when((F.col("format") == "html") & F.col("_valid"), F.col("_s"))
+    listed = (F.col("format") == "json") & F.col("_obj").isNotNull() & _get("_v", "$.translations", "array<variant>").isNotNull()
+    form = (F.when(F.col("format") == "text", "pairs_text").when(listed, "pairs_json")
+            .when(F.col("_table"), "pairs_html")
+            .when(F.col("extractor").isin(*ARTICLE_EXTRACTORS), F.col("extractor")))
+    return d.withColumn("_table", hu.has_translation_table(page)).withColumn("extractor", form).select(*current_with_site.columns)
+
+
+def without_extractor(current_with_site: DataFrame) -> DataFrame:
+    """The payloads that no extractor reads, as rejects in the form of :func:`parse_articles`."""
+    return (current_with_site.filter(F.col("extractor").isNull()).select(*_kept(current_with_site, "time_pattern"))
+            .withColumn("_reason", F.lit("no_extractor")).withColumn("_items", _no_items()))
+
+
 def parse_pairs(current_with_site: DataFrame, extractors=PAIR_EXTRACTORS, src: str = "en", tgt: str = "ka",
                 custom: dict | None = None) -> DataFrame:
     """Like :func:`parse_articles`, for pair sites. A ``custom`` function that

@@ -168,6 +168,20 @@ def extract_pairs_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.merged_stage(spark, f"{out}/pairs", runs.PAIR_RUN)
 
 
+def extract_translations_to(spark: SparkSession, tables_dir: str, out_dir: str, **options) -> runs.RunReport:
+    return runs.run_extraction(spark, _payloads(spark, tables_dir), _sites(spark, tables_dir),
+                               f"{out_dir}/translations", f"{out_dir}/work", runs.TRANSLATION_RUN, **options)
+
+
+def translation_mode_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Translation pairs of every payload that has a pair form, and the articles of all others."""
+    out = fresh_dir(spark, "translation-run")
+    extract_translations_to(spark, tables_dir, out)
+    return runs.merged_stage(spark, f"{out}/translations", runs.TRANSLATION_RUN).select(
+        "URL", "item_index", "kind", "header", "text", "category", "time",
+        "source_text", "target_text", "source_lang", "target_lang", "quality_score", "domain")
+
+
 def incremental_extract_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article extraction as an incremental job: the work is cut into four
     committed batches, a first run is bounded to two of them, the next run
