@@ -4,10 +4,10 @@ Two kinds of seed exist. An *id-range* seed ``prefix<sep>n`` with a limit
 expands to ``prefix<sep>i`` for ``i`` in ``n+1..limit``; ranges are cut into
 fixed-size blocks that are spread over tasks before the ids are generated, so
 one seed with a billion ids never lands in one task. A *link* seed is crawled
-breadth-first over recorded listing pages (or through a caller's link
-function): each level is an anti-join against everything visited, written to
-the shared checkpoint folder so that lineage stays short and an interrupted
-crawl resumes from its last finished level.
+over recorded listing pages, whose chains and trees are folded first, or level by
+level through a caller's link function. Every round is written to the shared
+checkpoint folder, so that lineage stays short and an interrupted crawl resumes
+from its last finished round.
 """
 
 from __future__ import annotations
