@@ -9,6 +9,8 @@ words are compared.
 
 The benchmark's windows are sent to all tasks in blocks of bounded size, so
 documents are never shuffled and a passage found in a third of them does no harm.
+Documents are stored in pieces of bounded length that overlap by one window less
+one word, so a very long text costs no more for each word than a short one.
 """
 
 from __future__ import annotations
@@ -25,11 +27,29 @@ from corpusmill.llm.common import stored, whole_text
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Words of a shingle, and windows that are sent to all tasks at once.
 SHINGLE, BLOCK = 5, 200_000
+#: Places of a document that one piece covers.
+PIECE = 64
 
 
 def words_of(text_col: str) -> Column:
     """The words of a text, with A to Z made small; none for null."""
-    return F.array_remove(F.split(F.translate(whole_text(text_col), ascii_uppercase, ascii_lowercase), BETWEEN), "")
+    text = whole_text(text_col)
+    # Both give the same for a text of ASCII alone, where lower is much faster.
+    small = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    return F.array_remove(F.split(small, BETWEEN), "")
+
+
+def _pieces(docs: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
+    """Each document's words in pieces: row, id, n_words, first (the place of the piece's first word) and words.
+
+    Any ``window`` words in a row start in exactly one piece's first ``PIECE`` words and
+    end in the same piece. A document without words has one empty piece.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), words_of(text_col).alias("all"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("all") - 1, F.lit(0)), F.lit(PIECE))
+    cut = F.transform(starts, lambda i: F.struct(i.alias("first"), F.slice("all", i + 1, PIECE + window - 1).alias("words")))
+    return (rows.select("id", "row", F.size("all").cast("bigint").alias("n_words"), F.explode(cut).alias("piece"))
+            .select("id", "row", "n_words", "piece.first", "piece.words"))
 
 
 def _shingles(words: str, length: int) -> Column:
@@ -63,7 +83,7 @@ def _occurrences(docs: DataFrame, windows: DataFrame, length: int) -> DataFrame:
     ``length`` is the number of words of a shingle; no window has fewer words.
     """
     placed = windows.select("*", F.posexplode(_shingles("window", length)).alias("offset", "key"))
-    keys = docs.select("row", "words", F.posexplode(_shingles("words", length)).alias("at", "key"))
+    keys = docs.select("row", "first", "words", F.posexplode(_shingles("words", length)).alias("at", "key"))
     counts = (keys.select("key").join(F.broadcast(placed.select("key").distinct()), "key", "left_semi")
               .groupBy("key").agg(F.count("*").alias("rows")))
     # A window with a shingle that no document holds occurs nowhere.
@@ -73,10 +93,10 @@ def _occurrences(docs: DataFrame, windows: DataFrame, length: int) -> DataFrame:
                     .where("rare.rows > 0")
                     .select("window", "items", "rare.key", "rare.offset", F.size("window").alias("length")), "rarest-shingles")
     start = F.col("at") - F.col("offset")
-    fits = (start >= 0) & (start + F.col("length") <= F.size("words"))
+    fits = (start >= 0) & (start < PIECE) & (start + F.col("length") <= F.size("words"))
     same = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("length")) == F.col("window")
     return (keys.join(F.broadcast(rarest), "key").where(fits & same)
-            .select("row", start.alias("start"), (start + F.col("length")).alias("end"), "items"))
+            .select("row", (F.col("first") + start).alias("start"), (F.col("first") + start + F.col("length")).alias("end"), "items"))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id",
@@ -91,8 +111,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
     that share an id are one item. Null and repeated document ids are ordinary rows. If
     either table is empty, nothing is hit. Other columns are not read.
     """
-    rows = stored(docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
-                              words_of(text_col).alias("words")), "document-words")
+    rows = stored(_pieces(docs, id_col, text_col, window), "document-words")
     windows, sets = _windows(benchmark, window, item_col, item_text_col)
     length = F.least(F.size("window"), F.lit(SHINGLE))
     found = []
@@ -101,7 +120,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
         for block in range(blocks):
             part = windows.where((length == size) & (F.pmod(F.xxhash64("window"), F.lit(blocks)) == block))
             found.append(stored(_occurrences(rows, part, size), "benchmark-hits"))
-    everyone = rows.select("row", F.col("id").alias(id_col), F.size("words").cast("bigint").alias("n_words"))
+    everyone = rows.where(F.col("first") == 0).select("row", F.col("id").alias(id_col), "n_words")
     if not found:
         return everyone.select(id_col, "n_words", F.lit(0).cast("bigint").alias("n_hit"),
                                F.lit(0).cast("bigint").alias("n_items"), F.lit("").alias("items"))
