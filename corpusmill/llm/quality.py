@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from corpusmill.llm import labelled
 
 DICTIONARY_BYTES, LEVEL = 112 * 1024, 3
-#: Most bytes of text that are compressed together.
-BLOCK_BYTES = 4096
+#: Most bytes of text that are compressed together: of 128 to 16,384, the size with the least
+#: log loss in three-fold cross-validation on labelled documents that were not held out.
+BLOCK_BYTES = 256
 
 
 class QualityModel(NamedTuple):
