@@ -13,3 +13,12 @@ def test_article_pages_come_in_small_groups(spark, capsys):
     found = pages.select("id", hu.article_page("page").alias("found")).select("id", "found.has_body", "found.body")
     assert "ArrowEvalPython" not in _plan(found, capsys)
     assert sorted(map(tuple, found.collect())) == [(1, True, "one"), (2, False, None), (3, False, None)]
+
+
+def test_fetched_bytes_come_in_small_groups(spark, capsys):
+    pages = spark.createDataFrame([(1, b"<p>one</p>"), (2, b"\xff"), (3, None)], "id int, page binary")
+    found = pages.select("id", hu.markdown_or_error("page").alias("found")).select("id", "found.markdown", "found.error")
+    assert "ArrowEvalPython" not in _plan(found, capsys)
+    rows = sorted(map(tuple, found.collect()))
+    assert rows[0] == (1, "one", None) and rows[2] == (3, None, "no content")
+    assert rows[1][1] is None and rows[1][2].startswith("conversion failed: UnicodeDecodeError")
