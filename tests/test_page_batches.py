@@ -22,3 +22,10 @@ def test_fetched_bytes_come_in_small_groups(spark, capsys):
     rows = sorted(map(tuple, found.collect()))
     assert rows[0] == (1, "one", None) and rows[2] == (3, None, "no content")
     assert rows[1][1] is None and rows[1][2].startswith("conversion failed: UnicodeDecodeError")
+
+
+def test_article_bodies_come_in_small_groups(spark, capsys):
+    bodies = spark.createDataFrame([(1, "<b>one</b>"), (2, None)], "id int, body string")
+    found = bodies.select("id", hu.markdown("body").alias("text"))
+    assert "ArrowEvalPython" not in _plan(found, capsys)
+    assert sorted(map(tuple, found.collect())) == [(1, "**one**"), (2, None)]
