@@ -1,6 +1,9 @@
 """Pages may be large, so Python must get them in small groups, not in Arrow batches of 10,000 rows."""
 
+from datetime import datetime
+
 from corpusmill.functions import html_udfs as hu
+from corpusmill.operators.extract import extract_articles
 
 
 def _plan(df, capsys) -> str:
@@ -29,3 +32,17 @@ def test_article_bodies_come_in_small_groups(spark, capsys):
     found = bodies.select("id", hu.markdown("body").alias("text"))
     assert "ArrowEvalPython" not in _plan(found, capsys)
     assert sorted(map(tuple, found.collect())) == [(1, "**one**"), (2, None)]
+
+
+def test_rejected_pages_come_in_small_groups(spark, capsys):
+    stamp = datetime(2024, 1, 1)
+    payloads = spark.createDataFrame(
+        [("https://a.example/1", b'<div id="nw_txt">one</div>', "html", None, 1, stamp),
+         ("https://a.example/2", b"<p>two</p>", "html", None, 1, stamp),
+         ("https://a.example/3", b"\xff", "html", None, 1, stamp)],
+        "URL string, content binary, format string, error string, batch_id long, fetched_at timestamp_ntz")
+    sites = spark.createDataFrame([("a.example", "a", "article_html", "%d-%m-%Y %H:%M")],
+                                  "host string, site string, extractor string, time_pattern string")
+    _, rejects = extract_articles(payloads, sites)
+    assert "ArrowEvalPython" not in _plan(rejects, capsys)
+    assert sorted(map(tuple, rejects.collect())) == [("https://a.example/2", 1, "no_body"), ("https://a.example/3", 1, "bad_encoding")]
