@@ -54,3 +54,12 @@ def test_word_list_matches_plain_expectation_maximisation(spark, tmp_path):
         spark.createDataFrame(texts + odd, "source string, target string"), str(tmp_path / "work")).collect()}
     assert got.keys() == likely.keys() and all(abs(got[k] - p) < 1e-9 for k, p in likely.items())
     assert all(max((p, t) for (s, t), p in got.items() if s == w)[1] == lexicon[w] for w in lexicon)
+
+
+def test_word_list_is_the_same_when_frequent_words_are_dealt_to_several_tasks(spark, tmp_path):
+    rng = random.Random(8)
+    texts = [(" ".join(["the", *rng.choices("abcdef", k=4)]), " ".join(["THE", *rng.choices("ABCDEF", k=3)])) for _ in range(50)]
+    rows = spark.createDataFrame(texts, "source string, target string")
+    one, many = ({(r.source_word, r.target_word): r.probability for r in word_translations(rows, str(tmp_path / str(n)), per_task=n).collect()}
+                 for n in (10_000, 20))
+    assert one.keys() == many.keys() and all(abs(many[k] - p) < 1e-9 for k, p in one.items())
