@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.plans import extract as E
 from corpusmill.plans import runs
-from corpusmill.sources.tables import committed_batches, latest_batch_per_url
+from corpusmill.sources.tables import committed_batches, conform, latest_batch_per_url, write_batch
 
 
 def _rows(df):
@@ -69,3 +69,22 @@ def test_write_table_skips_an_existing_stage(spark, tmp_path):
     assert write_table(first, path, skip_if_exists=True)
     assert not write_table(spark.createDataFrame([("b",)], "URL string"), path, skip_if_exists=True)
     assert [r.URL for r in spark.read.parquet(path).collect()] == ["a"]
+
+
+def test_merging_moves_articles_only_if_a_later_batch_replaces_some(spark, tmp_path, capsys):
+    stage = str(tmp_path / "articles")
+
+    def batch(number, *rows):
+        df = spark.createDataFrame(list(rows), "URL string, item_index int, text string, error string")
+        write_batch(conform(df, runs.ARTICLE_STAGE), stage, number)
+
+    def merged():
+        df = runs.merged_stage(spark, stage)
+        df.explain()
+        return "Exchange" in capsys.readouterr().out, sorted((r.URL, r.item_index, r.text) for r in df.collect())
+
+    batch(1, ("a", 0, "a0", None), ("a", 1, "a1", None), ("b", None, None, "no_body"))
+    batch(2, ("b", 0, "b0", None), ("c", 0, "c0", None))
+    assert merged() == (False, [("a", 0, "a0"), ("a", 1, "a1"), ("b", 0, "b0"), ("c", 0, "c0")])
+    batch(3, ("a", 0, "new", None), ("c", None, None, "no_body"))
+    assert merged() == (True, [("a", 0, "new"), ("b", 0, "b0")])
