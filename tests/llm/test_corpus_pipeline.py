@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 def test_every_stage_takes_effect(spark, tables_mid):
     docs = spark.read.parquet(os.path.join(tables_mid, "documents.parquet"))
-    # A made-up near copy: the longest text with one more word.
-    longest = docs.orderBy(F.length("text").desc(), "doc_id").limit(1)
-    docs = docs.unionByName(longest.withColumns({"doc_id": F.lit(-1).cast("bigint"), "text": F.concat("text", F.lit(" more"))}))
+    good = spark.read.parquet(os.path.join(tables_mid, "labels.parquet")).where("quality = 1")
+    # Made-up near copies: the longest text, and the longest one labelled good, which outlasts the first stage, with one more word.
+    for new_id, texts in ((-1, docs), (-2, docs.join(good, "doc_id", "left_semi"))):
+        longest = texts.orderBy(F.length("text").desc(), "doc_id").limit(1)
+        docs = docs.unionByName(longest.withColumns({"doc_id": F.lit(new_id).cast("bigint"), "text": F.concat("text", F.lit(" more"))}))
     counts, columns = [docs.count()], docs.columns
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = corpus_pipeline.stored(stage(spark, docs, tables_mid), "test")
