top_ngrams: split texts into tokens with Java's own whitespace class

Symptom: splitting texts into tokens took most of the CPU time of n-gram counts.
Evidence: over 13,236 texts the pattern alone took 3.7 s, against 0.5 s for an equal one; Java tests each character against eleven ranges in turn.
Fix: the token pattern uses Java's Unicode whitespace and adds the four characters that it lacks. Tokens are the same for every code point.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 601 -> 467 s, shuffle 1.76 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 470 -> 105 MB; at 6 GB of input CPU 3418 -> 1766 s, shuffle 8.83 -> 1.85 GB, spill 4.58 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 79 -> 22 s, peak JVM execution memory of a task 1075 -> 173 MB; with hot keys, at 1 GB of input CPU 600 -> 440 s, shuffle 1.76 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 470 -> 105 MB.

@@ -17,6 +17,10 @@ WS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
 
+# One run of anything but ``WS``. Java tests a character against each range of a class
+# in turn, so its own Unicode whitespace (all of ``WS`` but U+001C-001F) is much faster.
+TOKEN = r"(?U)[^\s\x1C-\x1F]+"
+
 # Letters that make a word: ASCII letters and the Georgian letters U+10D0-U+10F0.
 WORD_LETTERS = "a-zA-Zა-ჰ"
 
@@ -64,7 +68,7 @@ def chars_count(c: Column | str) -> Column:
 
 def tokens(c: Column | str) -> Column:
     """Whitespace tokens of a string as ``array<string>``; case and punctuation kept."""
-    return F.regexp_extract_all(_col(c), F.lit(f"[^{WS}]+"), 0)
+    return F.regexp_extract_all(_col(c), F.lit(TOKEN), 0)
 
 
 def profile_string(header: Column | str, text: Column | str, sep: str) -> Column:
