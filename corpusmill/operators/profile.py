top_ngrams: count only n-grams whose hash bucket is frequent enough

Symptom: top_ngrams shuffled every distinct bigram and trigram of the corpus to keep 200 of each.
Evidence: 168 of 196 MB shuffled were n-grams with their counts, 6.6 million rows; 87% of the distinct ones occur only once.
Fix: occurrences are first counted per hash bucket, which bounds the count of each n-gram in it. N-grams are then counted in the largest buckets, and in every other bucket that could still hold one of the 200. Where no n-gram stands out, all are counted as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 601 -> 467 s, shuffle 1.76 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 470 -> 105 MB; at 6 GB of input CPU 3418 -> 1766 s, shuffle 8.83 -> 1.85 GB, spill 4.58 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 79 -> 22 s, peak JVM execution memory of a task 1075 -> 173 MB; with hot keys, at 1 GB of input CPU 600 -> 440 s, shuffle 1.76 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 470 -> 105 MB.

@@ -3,8 +3,8 @@
 Every step is a lazy plan over one cleaned DataFrame. Aggregations are
 partial + final hash aggregates, so a text or n-gram that holds a large share of
 the corpus is combined map-side before any shuffle. Only results of a proven
-size (one row of fences, one row holding the least count, k rows of a top-k)
-are ever broadcast.
+size (one row of fences, one row holding the least count, k rows of a top-k, a
+fixed number of hash buckets) are ever broadcast.
 """
 
 from __future__ import annotations
@@ -159,9 +159,28 @@ def ngram_occurrences(docs: DataFrame, n: int = 2) -> DataFrame:
     return with_tokens(docs).select(F.explode(col).alias("ngram"))
 
 
-def ngram_counts(docs: DataFrame, n: int = 2) -> DataFrame:
-    """Frequency of each run of n tokens within documents."""
-    return ngram_occurrences(docs, n).groupBy("ngram").agg(F.count("*").alias("count"))
+def ngram_counts(docs: DataFrame, n: int = 2, within: DataFrame | None = None) -> DataFrame:
+    """Frequency of each run of n tokens within documents; with ``within``, only of
+    those in its buckets (see :func:`bucket_sizes`)."""
+    found = ngram_occurrences(docs, n)
+    if within is not None:
+        found = found.withColumn("bucket", _bucket("ngram")).join(F.broadcast(within), on="bucket", how="left_semi")
+    return found.groupBy("ngram").agg(F.count("*").alias("count"))
+
+
+#: Buckets that n-grams are hashed to, so that a broadcast table of buckets stays small. The 200th most frequent n-gram of ordinary text is
+#: more frequent than the average bucket of so many, whatever the size of the corpus.
+BUCKETS = 1 << 17
+
+
+def _bucket(*columns: str):
+    return F.xxhash64(*columns).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
+
+
+def bucket_sizes(docs: DataFrame, n: int = 2) -> DataFrame:
+    """Occurrences of n-grams per hash bucket: no n-gram is more frequent than its bucket."""
+    return (ngram_occurrences(docs, n).select(_bucket("ngram").alias("bucket"))
+            .groupBy("bucket").agg(F.count("*").alias("size")))
 
 
 def top_k(counts: DataFrame, k: int, label: dict | None = None) -> DataFrame:
@@ -174,8 +193,27 @@ def top_k(counts: DataFrame, k: int, label: dict | None = None) -> DataFrame:
     return out
 
 
+def frequent_ngrams(docs: DataFrame, n: int, k: int) -> DataFrame:
+    """Counts of some n-grams, the k most frequent ones among them.
+
+    Most n-grams of a corpus are rare, and counting each would shuffle more than the
+    texts. So the n-grams of the largest hash buckets are counted first. The k-th
+    count found is a lower limit for the result, and of the other buckets only those that
+    reach it are counted too: in ordinary text none, in the worst case all.
+    """
+    sizes = bucket_sizes(docs, n)
+    large = sizes.orderBy(F.desc("size")).limit(10 * k).agg(F.min("size").alias("large"))
+    sizes = sizes.join(F.broadcast(large))
+    first = ngram_counts(docs, n, sizes.filter(F.col("size") >= F.col("large")).select("bucket"))
+    limit = (first.orderBy(F.desc("count")).limit(k)
+             .agg(F.when(F.count("*") == k, F.min("count")).otherwise(0).alias("limit")))
+    others = (sizes.join(F.broadcast(limit))
+              .filter((F.col("size") < F.col("large")) & (F.col("size") >= F.col("limit"))).select("bucket"))
+    return first.unionByName(ngram_counts(docs, n, others))
+
+
 def top_ngrams(docs: DataFrame, ns: tuple[int, ...] = (2, 3), k: int = 200) -> DataFrame:
-    parts = [top_k(ngram_counts(docs, n), k, {"n": F.lit(n).cast("int")}) for n in ns]
+    parts = [top_k(frequent_ngrams(docs, n, k), k, {"n": F.lit(n).cast("int")}) for n in ns]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
