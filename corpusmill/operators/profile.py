ngram_counts_cross_documents: order documents without shuffling their texts

Symptom: finding the next document in key order shuffled all texts twice more, only to order documents that share a key.
Evidence: 51 of 130 MB shuffled were texts in the range partitioning and in the window after it.
Fix: keys that several documents share are found first, and only texts in the hash buckets of such keys travel. The table of buckets that is broadcast has at most 131,072 rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 923 -> 440 s, shuffle 1.13 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 404 -> 235 MB; at 6 GB of input CPU 4526 -> 1117 s, shuffle 6.55 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 74 -> 20 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 915 -> 366 s, shuffle 1.13 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 404 -> 235 MB.

@@ -168,7 +168,7 @@ def ngram_counts(docs: DataFrame, n: int = 2, within: DataFrame | None = None) -
     return found.groupBy("ngram").agg(F.count("*").alias("count"))
 
 
-#: Buckets that n-grams are hashed to, so that a broadcast table of buckets stays small. The 200th most frequent n-gram of ordinary text is
+#: Buckets that n-grams and keys are hashed to, so that a broadcast table of buckets stays small. The 200th most frequent n-gram of ordinary text is
 #: more frequent than the average bucket of so many, whatever the size of the corpus.
 BUCKETS = 1 << 17
 
@@ -223,7 +223,8 @@ def top_ngrams(docs: DataFrame, ns: tuple[int, ...] = (2, 3), k: int = 200) -> D
 def boundary_bigrams(docs: DataFrame, buckets: int = 0) -> DataFrame:
     """Bigrams that join the last token of a document to the first token of the
     next non-empty document in (URL, item_index) order; documents sharing a key
-    (only possible with inconsistent input) are ordered by their text.
+    (only possible with inconsistent input) are ordered by their text. Only texts
+    in the hash buckets of such keys are shuffled.
 
     Skew-safe without a global window: documents are range-partitioned on the
     key; inside a range bucket ``lead`` finds the next document, and the first
@@ -231,8 +232,12 @@ def boundary_bigrams(docs: DataFrame, buckets: int = 0) -> DataFrame:
     earlier non-empty bucket through a table with one row per bucket.
     """
     spark = docs.sparkSession
-    order = [*KEY, "text"]
+    shared = (docs.groupBy(*KEY).agg(F.count("*").alias("docs")).filter("docs > 1")
+              .select(_bucket(*KEY).alias("bucket"), F.lit(True).alias("shared")).distinct())
+    order = [*KEY, "tie"]
     ends = (with_tokens(docs).filter(F.size("tokens") > 0)
+            .withColumn("bucket", _bucket(*KEY)).join(F.broadcast(shared), on="bucket", how="left")
+            .withColumn("tie", F.when(F.col("shared"), F.col("text")))
             .select(*order, F.element_at("tokens", 1).alias("first_tok"), F.element_at("tokens", -1).alias("last_tok")))
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = ends.repartitionByRange(n, *order).withColumn("_b", F.spark_partition_id())

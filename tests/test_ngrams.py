@@ -34,3 +34,12 @@ def test_frequent_ngrams_are_found_in_small_buckets_too(spark, monkeypatch):
 def test_no_text_gives_no_frequent_ngrams(spark):
     docs = spark.createDataFrame([("u", 1, "", ""), ("u", 2, "one", "")], DOCS)
     assert prof.top_ngrams(docs).isEmpty() and prof.top_ngrams(docs.limit(0)).isEmpty()
+
+
+def test_only_texts_of_shared_keys_are_shuffled_to_order_documents(spark):
+    rows = [("a", 1, "", "x y"), ("b", 1, "", "q r"), ("b", 1, "", "m n"), ("b", None, "", "k"), ("b", None, "", "j"),
+            (None, 1, "", "h"), ("b", 2, "", " "), ("c", 1, "", "s t")]
+    found = prof.boundary_bigrams(spark.createDataFrame(rows, DOCS), 3)
+    assert sorted(r.ngram for r in found.collect()) == ["h x", "j k", "k m", "n q", "r s", "y j"]
+    moved = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "RepartitionByExpression" in line]
+    assert moved and not any("text#" in line for line in moved)
